@@ -1,7 +1,7 @@
 """Where jobs write: the output store root and the checkpoint folder.
 
 Nothing here hard-codes a machine-local folder. The store root comes from the
-caller, else from ``gensight.store`` in the session conf, else from Spark's
+caller, else from ``spark.gensight.store`` in the session conf, else from Spark's
 ``spark.sql.warehouse.dir``. Each job run without an explicit output folder
 gets a fresh sub-folder, so two runs never mix their tables or stream
 checkpoints.
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-STORE_CONF = "gensight.store"
+STORE_CONF = "spark.gensight.store"
 
 
 def store_root(spark: SparkSession) -> str:

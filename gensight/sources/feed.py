@@ -30,8 +30,13 @@ def of_topics(feed: DataFrame, *topics: str) -> DataFrame:
 def decode(text_col: str, schema: T.StructType) -> F.Column:
     """Parse JSON text against ``schema``: unknown fields are ignored, names are
     case-sensitive, a number or boolean read as text keeps its literal text, and a
-    field of the wrong type is null while the others stay."""
-    return F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE"})
+    field of the wrong type is null while the others stay.
+
+    Text that is not exactly one JSON object (broken, truncated, an array, a
+    scalar, trailing text) gives null, so it flattens to a row of nulls: Spark's
+    parser alone would keep the fields it read before a truncation.
+    """
+    return F.when(is_json_object(text_col), F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE"}))
 
 
 def flatten(df: DataFrame, struct_col: str, schema: T.StructType) -> DataFrame:
