@@ -107,10 +107,17 @@ def sensor_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def approx_active_devices(writes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    r = writes.where(F.col("rpi").isNotNull() & F.col("time").isNotNull())
-    return r.groupBy(epoch_day("time").alias("day")).agg(
-        F.approx_count_distinct("rpi", rsd).cast("double").alias("devices"),
-        F.countDistinct("msgid").alias("messages"))
+    """Per UTC day: a HyperLogLog estimate of distinct devices and the exact number of
+    distinct messages.
+
+    The two are separate aggregations joined on the day: in one ``agg`` Spark
+    would first group by ``(day, msgid)`` for the exact count and keep one sketch
+    buffer per message.
+    """
+    r = writes.where(F.col("rpi").isNotNull() & F.col("time").isNotNull()).withColumn("day", epoch_day("time"))
+    devices = r.groupBy("day").agg(F.approx_count_distinct("rpi", rsd).cast("double").alias("devices"))
+    messages = r.groupBy("day").agg(F.countDistinct("msgid").alias("messages"))
+    return devices.join(messages, "day").select("day", "devices", "messages")
 
 
 def message_gaps(messages: DataFrame, gap_ms: int = 60_000) -> DataFrame:

@@ -45,7 +45,7 @@ def device_disconnects(status_log: DataFrame, start_ms: int, stop_ms: int) -> Da
 
 
 def user_report(runs: DataFrame, status_log: DataFrame, devices: DataFrame, owners: DataFrame,
-                start_ms: int, stop_ms: int) -> DataFrame:
+                start_ms: int, stop_ms: int, ranked: bool = True) -> DataFrame:
     """Per owner: active seconds, disconnects and rank by active time; idle owners get zeros.
 
     ``devices`` is ``(rpi, userid, city)`` per current device; ``owners`` the
@@ -62,8 +62,11 @@ def user_report(runs: DataFrame, status_log: DataFrame, devices: DataFrame, owne
         F.col("userid").alias("user_id"),
         F.floor(F.coalesce(F.col("active_ms"), F.lit(0)) / F.lit(1000)).cast("bigint").alias("total_time_active"),
         F.coalesce(F.col("disconnects"), F.lit(0)).cast("bigint").alias("disconnects_count"))
-    ranked = rank_desc(rows, "total_time_active", "rank")
-    return ranked.select(
+    if ranked:
+        rows = rank_desc(rows, "total_time_active", "rank")
+    else:
+        rows = rows.withColumn("rank", F.lit(None).cast("bigint"))
+    return rows.select(
         stable_id(F.lit("user"), "user_id", F.lit(start_ms), F.lit(stop_ms)).alias("id"),
         "user_id", "rank", "total_time_active", "disconnects_count",
         F.lit(stop_ms).cast("bigint").alias("time"))

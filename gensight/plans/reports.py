@@ -22,10 +22,10 @@ DEFAULT_STOP_MS = 1_743_206_400_000
 DEFAULT_MARK_MS = 1_743_000_000_000
 
 
-def _user_rows(spark, base, start_ms, stop_ms) -> DataFrame:
+def _user_rows(spark, base, start_ms, stop_ms, ranked: bool = True) -> DataFrame:
     return rep.user_report(common.finished_runs(spark, base), common.status_log(spark, base),
                            common.devices(spark, base), read_table(spark, base, "owners"),
-                           start_ms, stop_ms)
+                           start_ms, stop_ms, ranked)
 
 
 def user_report(spark: SparkSession, base: str, out: str | None = None,
@@ -48,7 +48,7 @@ def fleet_report(spark: SparkSession, base: str, out: str | None = None,
                  start_ms: int = DEFAULT_START_MS, stop_ms: int = DEFAULT_STOP_MS) -> DataFrame:
     """One fleet-wide row per period; upserted into the fleet report table."""
     out = common.job_dir(spark, "fleet_report", out)
-    rows = rep.fleet_report(_user_rows(spark, base, start_ms, stop_ms), start_ms, stop_ms)
+    rows = rep.fleet_report(_user_rows(spark, base, start_ms, stop_ms, ranked=False), start_ms, stop_ms)
     return common.keyed_write(spark, out, "analyticadmin", rows, ["id"]).select(*rep.FLEET_REPORT_COLUMNS)
 
 
