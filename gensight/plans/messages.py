@@ -92,6 +92,18 @@ def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     return feat.feature_vectors(readings.pivot_readings(messages(spark, base)))
 
 
+def predict_from_features(spark: SparkSession, base: str, train_share: float = 0.8) -> DataFrame:
+    """Fault condition predicted from the six-reading vectors by a random forest
+    trained on the earlier messages; all messages are scored."""
+    from gensight.operators import prediction
+
+    cur = messages(spark, base)
+    vectors = feat.feature_vectors(readings.pivot_readings(cur)).join(
+        cur.select(F.col("msgid").alias("id"), "rpi", "time").where(F.col("time").isNotNull()), "id")
+    labelled = prediction.fault_labels(vectors, read_table(spark, base, "sensor_limits"))
+    return prediction.train_and_score(labelled, train_share)
+
+
 def phase_imbalance(spark: SparkSession, base: str) -> DataFrame:
     """Phase-current imbalance of every electrical message."""
     return feat.phase_imbalance(messages(spark, base))
