@@ -71,3 +71,15 @@ def phase_imbalance(messages: DataFrame) -> DataFrame:
     cur = cur.withColumn("mean_current", m).where(F.col("mean_current") > 0)
     dev = F.greatest(*[F.abs(F.col(s) - F.col("mean_current")) for s in ("g01eleia", "g01eleib", "g01eleic")])
     return cur.select("id", "rpi", "time", "mean_current", (dev / F.col("mean_current")).alias("imbalance"))
+
+
+def ml_vectors(vectors: DataFrame, handle_invalid: str = "error", output: str = "fv") -> DataFrame:
+    """The six electrical columns assembled into an MLlib vector (prediction order).
+
+    ``handle_invalid`` is VectorAssembler's: ``error`` stops on a null input,
+    ``skip`` drops the row, ``keep`` puts NaN in its place.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=FEATURE_ORDER, outputCol=output,
+                           handleInvalid=handle_invalid).transform(vectors)

@@ -58,6 +58,15 @@ class KeyedTable:
         rows.write.mode("append").parquet(f"{self.path}/{SEQ}={n:012d}")
         return n
 
+    def compact(self, target: str) -> "KeyedTable":
+        """Write the current content (tombstones applied) as batch 0 of a new table at
+        ``target`` and return it; the table being read is left as it is."""
+        out = KeyedTable(self.spark, target, self.key, self.order, self.schema)
+        if settings.path_exists(self.spark, out.path):
+            raise ValueError(f"{target} exists; compaction always writes a new folder")
+        out.upsert(self.read(), seq=0)
+        return out
+
     def read(self) -> DataFrame:
         """The current content: one row per key, tombstoned keys removed."""
         if not self._batches():

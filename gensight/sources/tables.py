@@ -54,3 +54,33 @@ def read_stream_table(spark: SparkSession, base: str, name: str, schema: T.Struc
     if settings.is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Line-delimited JSON (one record per line), e.g. exported region features.
+
+    Give ``schema`` in production: inference reads the whole input once more.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def read_topic(spark: SparkSession, brokers: str, topic: str, fail_on_data_loss: bool = True,
+               starting_offsets: str = "earliest", options: dict | None = None) -> DataFrame:
+    """A broker topic as a stream of ``(key, value, topic, partition, offset, timestamp)``.
+
+    Needs Spark's Kafka connector on the classpath. ``fail_on_data_loss=False``
+    tolerates offsets that were aged out of the topic (the status stream's
+    setting). The columns are renamed to the landed feed's, so the same
+    operators apply to both.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+    if options:
+        reader = reader.options(**options)
+    raw = reader.load()
+    return raw.select("topic", F.col("partition").alias("partition_id"), F.col("offset").alias("msg_offset"),
+                      "key", "value", F.col("timestamp").alias("broker_ts"))
