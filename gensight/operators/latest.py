@@ -1,8 +1,14 @@
 """Latest row per key: the keyed-table rule "the last write of a key wins".
 
-Planned as a window with ``row_number() = 1``, which Spark turns into a
-``WindowGroupLimit`` before the shuffle as well as after it: each task keeps only
-its best row per key before exchanging, so redeliveries cost no shuffle volume.
+Two plans are offered:
+
+* ``latest_by_rank`` (greatest rank wins): one exchange on the key, then a
+  window ``max(rank)`` over each key, sorted only after the shuffle. Repeats
+  are rare in landed tables, so a map-side reduction would save little while
+  sorting every scan partition; this plan does no map-side sort at all.
+* ``latest_by_key`` (any sort order): ``row_number() = 1``, which Spark plans
+  with a ``WindowGroupLimit`` before and after the shuffle, for inputs where
+  many rows share a key.
 """
 
 from __future__ import annotations
@@ -17,6 +23,16 @@ def latest_by_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFra
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_by_rank(df: DataFrame, key: list[str], rank: list[Column]) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``rank`` (compared left to
+    right, nulls lowest). Rows equal in key and rank are taken to be copies and
+    one of them is kept."""
+    w = Window.partitionBy(*key)
+    ranked = df.withColumn("_rk", F.struct(*[c.alias(f"r{i}") for i, c in enumerate(rank)]))
+    best = ranked.withColumn("_best", F.max("_rk").over(w)).where(F.col("_rk").eqNullSafe(F.col("_best")))
+    return best.dropDuplicates(key).drop("_rk", "_best")
+
+
 def content_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
     """A deterministic tie-breaker over a row's content, so equal-rank rows resolve
     the same way on every run and every task retry."""
@@ -24,13 +40,12 @@ def content_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
 
 
 def latest_telemetry(telemetry: DataFrame) -> DataFrame:
-    """Current content of the landed message table: per msgid, greatest landed_ms."""
-    order = [F.col("landed_ms").desc_nulls_last(), content_hash(telemetry).desc()]
-    return latest_by_key(telemetry, ["msgid"], order)
+    """Current content of the landed message table: per msgid, greatest landed_ms
+    (ties between differing writes resolved by a content hash, the same on every run)."""
+    return latest_by_rank(telemetry, ["msgid"], [F.col("landed_ms"), content_hash(telemetry)])
 
 
 def latest_by_time(records: DataFrame, key: str = "msgid") -> DataFrame:
     """Current master record per key: greatest ``time`` wins (null time lowest);
     exact repeats collapse."""
-    order = [F.col("time").desc_nulls_last(), content_hash(records).desc()]
-    return latest_by_key(records, [key], order)
+    return latest_by_rank(records, [key], [F.col("time"), content_hash(records)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gensight.operators.latest import content_hash, latest_by_key, latest_by_time
+from gensight.operators.latest import content_hash, latest_by_rank, latest_by_time
 from gensight.operators.sequences import with_neighbour
 from gensight.sources.feed import decode, record_order, split_good_bad
 from gensight.schemas import GENSET, OWNER
@@ -51,10 +51,9 @@ def merge_masters(table: DataFrame, feed_records: DataFrame, columns: list[str])
          .withColumn("msg_offset", F.lit(None).cast("bigint")))
     f = feed_records.select(*columns, "broker_ts", "partition_id", "msg_offset").withColumn("_src", F.lit(1))
     both = t.unionByName(f)
-    order = ([F.col("time").desc_nulls_last(), F.col("_src").desc()]
-             + [c.desc_nulls_last() for c in record_order()]
-             + [content_hash(both, exclude=("_src", "broker_ts", "partition_id", "msg_offset")).desc()])
-    return latest_by_key(both, ["msgid"], order).select(*columns)
+    rank = ([F.col("time"), F.col("_src")] + record_order()
+            + [content_hash(both, exclude=("_src", "broker_ts", "partition_id", "msg_offset"))])
+    return latest_by_rank(both, ["msgid"], rank).select(*columns)
 
 
 def owner_history(gensets: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gensight.schemas import FEATURE_ORDER
+from gensight.settings import checkpoint_dir
 
 PREDICTION_COLUMNS = ["id", "rpi", "time", "split", "label", "prediction", "p_fault"]
 
@@ -35,8 +36,14 @@ def fault_labels(vectors: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def train_and_score(labelled: DataFrame, train_share: float = 0.8, seed: int = 7,
-                    trees: int = 30, depth: int = 8) -> DataFrame:
-    """Fit a random forest on the earliest ``train_share`` of messages and score all."""
+                    trees: int = 16, depth: int = 6) -> DataFrame:
+    """Fit a random forest on the earliest ``train_share`` of messages and score all.
+
+    The labelled rows are checkpointed first: the time cutoff, the class
+    balance and the forest's metadata and split passes each read them again.
+    """
+    checkpoint_dir(labelled.sparkSession)
+    labelled = labelled.checkpoint(eager=True)
     cutoff = labelled.approxQuantile("time", [train_share], 0.001)[0]
     data = labelled.withColumn("fv", array_to_vector("features")).withColumn(
         "split", F.when(F.col("time") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("holdout")))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gensight.functions.ids import epoch_day, stable_id
 from gensight.operators.joins import bounded_broadcast
 from gensight.operators.ranking import rank_desc
+from gensight.settings import checkpoint_dir
 
 USER_REPORT_COLUMNS = ["id", "user_id", "rank", "total_time_active", "disconnects_count", "time"]
 CITY_REPORT_COLUMNS = ["id", "city_id", "total_user", "total_time_active", "top_user", "time"]
@@ -63,7 +64,10 @@ def user_report(runs: DataFrame, status_log: DataFrame, devices: DataFrame, owne
         F.floor(F.coalesce(F.col("active_ms"), F.lit(0)) / F.lit(1000)).cast("bigint").alias("total_time_active"),
         F.coalesce(F.col("disconnects"), F.lit(0)).cast("bigint").alias("disconnects_count"))
     if ranked:
-        rows = rank_desc(rows, "total_time_active", "rank")
+        # one row per owner: cut the lineage so the rank's quantile pass and the
+        # final query do not both recompute runs, statuses and devices
+        checkpoint_dir(rows.sparkSession)
+        rows = rank_desc(rows.checkpoint(eager=True), "total_time_active", "rank")
     else:
         rows = rows.withColumn("rank", F.lit(None).cast("bigint"))
     return rows.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gensight.functions.ids import embedded_number
-from gensight.operators.latest import latest_by_key
+from gensight.operators.latest import latest_by_key, latest_by_rank
 from gensight.operators.sequences import with_neighbour
 from gensight.schemas import STATUS_MESSAGE
 from gensight.sources.feed import decode, flatten, record_order
@@ -35,8 +35,7 @@ def status_rows(status_records: DataFrame, owners_by_device: DataFrame) -> DataF
     """
     parsed = parse_status(status_records, keep=("broker_ts", "partition_id", "msg_offset"))
     parsed = parsed.where(F.col("msgid").isNotNull() & (F.length("msgid") > 0))
-    order = [c.desc() for c in record_order()]
-    last = latest_by_key(parsed, ["msgid"], order)
+    last = latest_by_rank(parsed, ["msgid"], record_order())
     rows = last.select(
         "msgid", "rpi", embedded_number("msgid").alias("time"),
         status_code(F.col("status")).alias("status"), F.col("status").alias("messenger"),

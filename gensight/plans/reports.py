@@ -61,6 +61,7 @@ def export_new_reports(spark: SparkSession, base: str, out: str | None = None,
     out = common.job_dir(spark, "export_new_reports", out)
     marks = MarkLog(spark, f"{out}/marks/reports")
     mark = marks.read() if mark_ms is None else mark_ms
+    # owner rows feed two reports; they are checkpointed inside the rank already
     users = _user_rows(spark, base, start_ms, stop_ms)
     sources = [
         ("analyticuser", users, "user_id", rep.USER_REPORT_COLUMNS),

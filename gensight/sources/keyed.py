@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gensight import settings
-from gensight.operators.latest import latest_by_key
+from gensight.operators.latest import content_hash, latest_by_rank
 
 SEQ = "seq"
 DELETED = "_deleted"
@@ -74,8 +74,8 @@ class KeyedTable:
                 raise ValueError(f"keyed table {self.path} is empty and has no schema")
             return self.spark.createDataFrame([], self.schema)
         raw = self.spark.read.parquet(self.path)
-        order = [F.col(c).desc_nulls_last() for c in self.order] + [F.col(SEQ).desc()]
-        current = latest_by_key(raw, self.key, order)
+        rank = [F.col(c) for c in self.order] + [F.col(SEQ), content_hash(raw)]
+        current = latest_by_rank(raw, self.key, rank)
         return current.where(~F.col(DELETED)).drop(DELETED, SEQ)
 
 
