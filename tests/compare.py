@@ -40,10 +40,10 @@ def norm(v, digits: int = 9):
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, dict):
-        return tuple(norm(x, digits) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x, digits) for x in v)
+        return tuple(sorted((k, norm(x, digits)) for k, x in v.items()))
     if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x, digits)) for k, x in v.asDict().items()))
+    if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     return v
 
