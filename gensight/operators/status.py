@@ -9,7 +9,7 @@ from gensight.functions.ids import embedded_number
 from gensight.operators.latest import latest_by_key, latest_by_rank
 from gensight.operators.sequences import with_neighbour
 from gensight.schemas import STATUS_MESSAGE
-from gensight.sources.feed import decode, flatten, record_order
+from gensight.sources.feed import decode, record_order
 
 STATUS_COLUMNS = ["msgid", "rpi", "userid", "time", "status", "messenger"]
 

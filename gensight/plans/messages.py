@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
-from gensight.functions.jsontext import row_json
 from gensight.operators import features as feat
 from gensight.operators import quality, readings
 from gensight.operators import runs as run_ops

@@ -12,7 +12,6 @@ from gensight.operators import faults as flt
 from gensight.operators import features as feat
 from gensight.operators import masters
 from gensight.operators.latest import latest_telemetry
-from gensight.operators.readings import explode_readings
 from gensight.operators.runs import RUN_COLUMNS, finished_runs
 from gensight.operators.joins import bounded_broadcast
 from gensight.plans.common import job_dir

@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from gensight.operators import dimensions, legacy, status
 from gensight.sources.feed import with_text
 from gensight.sources.keyed import KeyedTable, compact, current_version

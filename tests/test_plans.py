@@ -2,16 +2,14 @@
 
 import os
 
-from pyspark.sql import functions as F
-
 from gensight.operators import runs
 from gensight.operators.features import feature_vectors, ml_vectors
 from gensight.operators.readings import pivot_readings
-from gensight.plans import messages, monitoring
+from gensight.plans import monitoring
 from gensight.plans.common import messages as current_messages
 from gensight.sources.keyed import KeyedTable
 from tests.conftest import data_dir
-from tests.rows import T0, msg, telemetry
+from tests.rows import msg, telemetry
 
 
 def plan(df) -> str:
