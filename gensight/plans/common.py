@@ -13,9 +13,23 @@ from gensight.sources.keyed import KeyedTable
 from gensight.sources.tables import read_feed, read_table
 
 
-def messages(spark: SparkSession, base: str) -> DataFrame:
-    """Current message table: one row per msgid, the latest landed write."""
-    return latest_telemetry(read_table(spark, base, "telemetry"))
+# Column sets that jobs resolve the current message table over.
+RUN_COLUMNS = ["sessionid", "rpi", "time", "data"]
+READING_COLUMNS = ["sessionid", "rpi", "type", "time", "data"]
+
+
+def messages(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """Current message table: one row per msgid, the latest landed write.
+
+    ``columns`` limits the table to what the job uses, so the scan reads only
+    those columns (``data`` is most of the bytes). Writes of one msgid tied on
+    landed_ms are told apart by a hash of the same columns: tied writes that
+    differ only in other columns give the job the same answer either way.
+    """
+    table = read_table(spark, base, "telemetry")
+    if columns is not None:
+        table = table.select(*dict.fromkeys(["msgid", *columns, "landed_ms"]))
+    return latest_telemetry(table)
 
 
 def devices(spark: SparkSession, base: str) -> DataFrame:
@@ -25,7 +39,7 @@ def devices(spark: SparkSession, base: str) -> DataFrame:
 
 def finished_runs(spark: SparkSession, base: str) -> DataFrame:
     """All finished runs with ``active_ms`` (all history)."""
-    return runs.finished_runs(messages(spark, base))
+    return runs.finished_runs(messages(spark, base, RUN_COLUMNS))
 
 
 def feed_text(spark: SparkSession, base: str, *topics: str) -> DataFrame:

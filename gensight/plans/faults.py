@@ -20,7 +20,7 @@ DEFAULT_MARK_MS = 1_743_000_000_000
 
 def faults(spark: SparkSession, base: str) -> DataFrame:
     """Fault rows over the current messages."""
-    return flt.detect_faults(explode_readings(common.messages(spark, base)),
+    return flt.detect_faults(explode_readings(common.messages(spark, base, common.READING_COLUMNS)),
                              read_table(spark, base, "sensor_limits"),
                              common.devices(spark, base))
 

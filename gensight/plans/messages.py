@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gensight.operators import features as feat
 from gensight.operators import quality, readings
 from gensight.operators import runs as run_ops
-from gensight.plans.common import job_dir, keyed_write, messages
+from gensight.plans.common import READING_COLUMNS, RUN_COLUMNS, job_dir, keyed_write, messages
 from gensight.sources.keyed import KeyedTable, compact, current_version
 from gensight.sources.tables import read_table
 from gensight.sources.topics import Topic, as_records
@@ -29,18 +29,18 @@ def compact_telemetry(spark: SparkSession, base: str, out: str | None = None) ->
 
 def explode_readings(spark: SparkSession, base: str) -> DataFrame:
     """One row per reading of each current message."""
-    return readings.explode_readings(messages(spark, base))
+    return readings.explode_readings(messages(spark, base, READING_COLUMNS))
 
 
 def pivot_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Wide electrical row per message, upserted into the ``ml`` table keyed on id."""
     out = job_dir(spark, "pivot_readings", out)
-    return keyed_write(spark, out, "ml", readings.pivot_readings(messages(spark, base)), ["id"])
+    return keyed_write(spark, out, "ml", readings.pivot_readings(messages(spark, base, ["data"])), ["id"])
 
 
 def run_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Begin/end instants of every operation message (inspection output)."""
-    return readings.run_pairs(messages(spark, base))
+    return readings.run_pairs(messages(spark, base, RUN_COLUMNS))
 
 
 def run_durations(spark: SparkSession, base: str, out: str | None = None,
@@ -55,7 +55,7 @@ def run_durations(spark: SparkSession, base: str, out: str | None = None,
     a look-back such as ``runs.DEFAULT_LOOKBACK_MS``.
     """
     out = job_dir(spark, "run_durations", out)
-    rows = run_ops.run_durations(messages(spark, base), as_of_ms, lookback_ms)
+    rows = run_ops.run_durations(messages(spark, base, RUN_COLUMNS), as_of_ms, lookback_ms)
     table = KeyedTable(spark, f"{out}/tables/analyticoperation", ["id"], [])
     seq = table.upsert(rows)
     written = spark.read.parquet(f"{table.path}/seq={seq:012d}").drop("_deleted")
@@ -65,29 +65,29 @@ def run_durations(spark: SparkSession, base: str, out: str | None = None,
 
 def run_durations_float32(spark: SparkSession, base: str) -> DataFrame:
     """Durations computed with the old 32-bit float arithmetic (all history)."""
-    return run_ops.run_durations_float32(messages(spark, base))
+    return run_ops.run_durations_float32(messages(spark, base, RUN_COLUMNS))
 
 
 def open_runs(spark: SparkSession, base: str) -> DataFrame:
     """Runs without a stop message."""
-    return quality.open_runs(messages(spark, base))
+    return quality.open_runs(messages(spark, base, ["sessionid", "time", "data"]))
 
 
 def session_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Per run: message counts by kind, start/stop presence, time range, empty messages."""
-    return quality.session_completeness(messages(spark, base))
+    return quality.session_completeness(messages(spark, base, ["sessionid", "type", "time", "data"]))
 
 
 def session_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per run features, upserted into the feature table keyed on id."""
     out = job_dir(spark, "session_features", out)
-    rows = feat.session_features(messages(spark, base))
+    rows = feat.session_features(messages(spark, base, ["sessionid", "time", "data"]))
     return keyed_write(spark, out, "feature", rows, ["id"]).select(*feat.FEATURE_COLUMNS)
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Six-reading electrical feature vectors for prediction."""
-    return feat.feature_vectors(readings.pivot_readings(messages(spark, base)))
+    return feat.feature_vectors(readings.pivot_readings(messages(spark, base, ["data"])))
 
 
 def predict_from_features(spark: SparkSession, base: str, train_share: float = 0.8) -> DataFrame:
@@ -95,7 +95,7 @@ def predict_from_features(spark: SparkSession, base: str, train_share: float = 0
     trained on the earlier messages; all messages are scored."""
     from gensight.operators import prediction
 
-    cur = messages(spark, base)
+    cur = messages(spark, base, ["rpi", "time", "data"])
     vectors = feat.feature_vectors(readings.pivot_readings(cur)).join(
         cur.select(F.col("msgid").alias("id"), "rpi", "time").where(F.col("time").isNotNull()), "id")
     labelled = prediction.fault_labels(vectors, read_table(spark, base, "sensor_limits"))
@@ -104,4 +104,4 @@ def predict_from_features(spark: SparkSession, base: str, train_share: float = 0
 
 def phase_imbalance(spark: SparkSession, base: str) -> DataFrame:
     """Phase-current imbalance of every electrical message."""
-    return feat.phase_imbalance(messages(spark, base))
+    return feat.phase_imbalance(messages(spark, base, ["rpi", "time", "data"]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gensight.operators import quality, readings
 from gensight.operators import runs as run_ops
-from gensight.plans.common import messages
+from gensight.plans.common import READING_COLUMNS, RUN_COLUMNS, messages
 from gensight.sources.tables import read_table
 
 # End of the reporting window of the bundled March 2025 data (2025-03-29 00:00 UTC).
@@ -15,7 +15,7 @@ DEFAULT_AS_OF_MS = 1_743_206_400_000
 
 def device_last_seen(spark: SparkSession, base: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Per device: last message time, last landing and silence up to ``as_of_ms``."""
-    return quality.device_last_seen(messages(spark, base), as_of_ms)
+    return quality.device_last_seen(messages(spark, base, ["rpi", "time"]), as_of_ms)
 
 
 def late_arrivals(spark: SparkSession, base: str, late_ms: int = 300_000) -> DataFrame:
@@ -30,27 +30,27 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Sensor ids seen per message type with volume, devices, time range, numeric share."""
-    return quality.sensor_catalog(readings.explode_readings(messages(spark, base)))
+    return quality.sensor_catalog(readings.explode_readings(messages(spark, base, READING_COLUMNS)))
 
 
 def message_gaps(spark: SparkSession, base: str, gap_ms: int = 60_000) -> DataFrame:
     """Silences longer than ``gap_ms`` between consecutive messages of a device."""
-    return quality.message_gaps(messages(spark, base), gap_ms)
+    return quality.message_gaps(messages(spark, base, ["rpi", "time"]), gap_ms)
 
 
 def hourly_sensor_means(spark: SparkSession, base: str) -> DataFrame:
     """Hourly count/mean/min/max per device and sensor."""
-    return quality.hourly_sensor_means(readings.explode_readings(messages(spark, base)))
+    return quality.hourly_sensor_means(readings.explode_readings(messages(spark, base, READING_COLUMNS)))
 
 
 def sensor_daily_stats(spark: SparkSession, base: str) -> DataFrame:
     """Fleet-wide daily statistics per sensor, with unreadable counts."""
-    return quality.sensor_daily_stats(readings.explode_readings(messages(spark, base)))
+    return quality.sensor_daily_stats(readings.explode_readings(messages(spark, base, READING_COLUMNS)))
 
 
 def sensor_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate p50/p95/p99 of each sensor's numeric values."""
-    return quality.sensor_percentiles(readings.explode_readings(messages(spark, base)))
+    return quality.sensor_percentiles(readings.explode_readings(messages(spark, base, READING_COLUMNS)))
 
 
 def approx_active_devices(spark: SparkSession, base: str) -> DataFrame:
@@ -60,7 +60,7 @@ def approx_active_devices(spark: SparkSession, base: str) -> DataFrame:
 
 def run_summary_by_device(spark: SparkSession, base: str) -> DataFrame:
     """Per device: finished runs, total/mean/max hours and unusable runs."""
-    return quality.run_summary_by_device(run_ops.run_durations(messages(spark, base), lookback_ms=None))
+    return quality.run_summary_by_device(run_ops.run_durations(messages(spark, base, RUN_COLUMNS), lookback_ms=None))
 
 
 def top_devices_by_hours(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

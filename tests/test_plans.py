@@ -55,3 +55,9 @@ def test_ml_vectors_handle_invalid(spark):
     assert ml_vectors(piv, "keep").count() == 2
     full = feature_vectors(piv).collect()
     assert full[0]["features"] == [1.0, 2.0, 3.0, 4.0, 6.0, 5.0]
+
+
+def test_jobs_on_current_messages_prune_the_readings_column(spark):
+    p = plan(monitoring.message_gaps(spark, data_dir("sf0.01")))
+    assert "ReadSchema: struct<msgid:string,rpi:string,time:bigint,landed_ms:bigint>" in p
+    assert "data:array" not in p
