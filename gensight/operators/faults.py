@@ -62,3 +62,25 @@ def fault_episodes(faults: DataFrame, quiet_ms: int = 60_000) -> DataFrame:
         F.min("time").alias("start_time"), F.max("time").alias("end_time"),
         F.count(F.lit(1)).alias("faults"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value")).drop("_ep")
+
+
+def fault_rate_by_model(readings: DataFrame, limits: DataFrame, devices: DataFrame) -> DataFrame:
+    """Faults per 1,000 judged readings by genset model class, size and sensor.
+
+    Judged readings are numeric readings of sensors that have limits; the
+    model class and rated size come from each device's current genset record
+    (null when unknown, as their own group).
+    """
+    lim = bounded_broadcast(limits.select(F.col("sensor").alias("_ls"), "lo", "hi"))
+    judged = readings.where(F.col("value").isNotNull()).join(lim, F.col("sensor") == F.col("_ls"))
+    bad = (F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))) | (
+        F.col("hi").isNotNull() & (F.col("value") > F.col("hi")))
+    cls = bounded_broadcast(devices.select(F.col("rpi").alias("_r"), F.col("type").alias("_gt"),
+                                           F.col("size").alias("_gs")))
+    j = (judged.select("rpi", "sensor", bad.alias("_bad"))
+         .join(cls, F.col("rpi") == F.col("_r"), "left")
+         .select("rpi", "sensor", "_bad", F.col("_gt").alias("type"), F.col("_gs").alias("size")))
+    g = j.groupBy("type", "size", "sensor").agg(
+        F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("_bad"), F.lit(1))).alias("faults"),
+        F.countDistinct("rpi").alias("devices"))
+    return g.withColumn("per_1000", F.col("faults") * F.lit(1000.0) / F.col("readings"))

@@ -22,9 +22,9 @@ def latest_owners(owners: DataFrame) -> DataFrame:
 
 
 def device_owners(gensets: DataFrame) -> DataFrame:
-    """``(rpi, userid, city)`` per device from its current genset record."""
+    """``(rpi, userid, city, type, size)`` per device from its current genset record."""
     cur = latest_gensets(gensets)
-    return cur.select(F.col("msgid").alias("rpi"), "userid", "city")
+    return cur.select(F.col("msgid").alias("rpi"), "userid", "city", "type", "size")
 
 
 def feed_master_records(feed_text: DataFrame, topic: str, schema) -> DataFrame:

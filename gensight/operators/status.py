@@ -64,3 +64,25 @@ def online_intervals(status_log: DataFrame) -> DataFrame:
         "rpi", F.col("msgid").alias("online_msgid"), F.col("time").alias("online_time"),
         off.alias("offline_time"),
         ((off - F.col("time")) / F.lit(1000.0)).alias("seconds"))
+
+
+MS_PER_DAY = 86_400_000
+
+
+def daily_uptime(intervals: DataFrame) -> DataFrame:
+    """Online seconds per device and UTC day from closed online periods.
+
+    A period that crosses midnight is split at the day boundaries, so each day
+    gets its own share; ``periods`` counts the periods touching that day. A
+    period's days are generated with ``sequence`` (bounded by its length).
+    """
+    closed = intervals.where(F.col("offline_time").isNotNull() & (F.col("offline_time") > F.col("online_time")))
+    first = F.floor(F.col("online_time") / F.lit(MS_PER_DAY))
+    last = F.floor((F.col("offline_time") - F.lit(1)) / F.lit(MS_PER_DAY))
+    days = closed.select("rpi", "online_time", "offline_time",
+                         F.explode(F.sequence(first, last)).alias("_d"))
+    lo = F.greatest(F.col("online_time"), F.col("_d") * F.lit(MS_PER_DAY))
+    hi = F.least(F.col("offline_time"), (F.col("_d") + F.lit(1)) * F.lit(MS_PER_DAY))
+    share = days.select("rpi", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"), (hi - lo).alias("_ms"))
+    return share.groupBy("rpi", "day").agg(
+        (F.sum("_ms") / F.lit(1000.0)).alias("online_seconds"), F.count(F.lit(1)).alias("periods"))

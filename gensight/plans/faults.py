@@ -61,3 +61,9 @@ def fault_counts_by_city(spark: SparkSession, base: str) -> DataFrame:
 def fault_episodes(spark: SparkSession, base: str, quiet_ms: int = 60_000) -> DataFrame:
     """Faults of one device and sensor merged into episodes split by quiet spells."""
     return flt.fault_episodes(faults(spark, base), quiet_ms)
+
+
+def fault_rate_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Faults per 1,000 judged readings by genset model class, size and sensor."""
+    return flt.fault_rate_by_model(explode_readings(common.messages(spark, base, common.READING_COLUMNS)),
+                                   read_table(spark, base, "sensor_limits"), common.devices(spark, base))
