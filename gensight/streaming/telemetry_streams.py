@@ -51,17 +51,14 @@ def run_increment(batch: DataFrame, existing_ids: DataFrame) -> DataFrame:
             .unionByName(tomb.select(*RUN_COLUMNS, "landed_ms").withColumn("_gone", F.lit(True))))
 
 
-def refresh_durations(spark: SparkSession, base: str, out: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the run table current as message writes land.
+def _run_table(spark: SparkSession, out: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out}/tables/analyticoperation", ["id"], ["landed_ms"])
 
-    Each increment upserts its run rows keyed on id, ordered by landed_ms, so a
-    later write replaces an earlier one; progress is checkpointed, a replayed
-    increment adds identical rows only, and an increment with no rows writes
-    nothing. The final table equals run durations over all history.
-    """
-    out = job_dir(spark, "refresh_durations", out)
-    table = KeyedTable(spark, f"{out}/tables/analyticoperation", ["id"], ["landed_ms"])
+
+def refresh_durations_writer(spark: SparkSession, base: str, out: str,
+                             max_files_per_trigger: int | None = None):
+    """Unstarted writer that upserts each increment's run rows into the run table."""
+    table = _run_table(spark, out)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         ids = (spark.read.parquet(table.path).select("id").distinct()
@@ -70,9 +67,22 @@ def refresh_durations(spark: SparkSession, base: str, out: str | None = None,
         table.upsert(changes, seq=epoch, deleted="_gone")
 
     stream = telemetry_stream(spark, base, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(upsert).option(
+    return stream.writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_path(out, "refresh_durations"))
-    run_available(writer)
+
+
+def refresh_durations(spark: SparkSession, base: str, out: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the run table current as message writes land.
+
+    Each increment upserts its run rows keyed on id, ordered by landed_ms, so a
+    later write replaces an earlier one; progress is checkpointed, a replayed
+    increment adds identical rows only, and an increment with no rows writes
+    nothing. The final table equals run durations over all history.
+    """
+    out = job_dir(spark, "refresh_durations", out)
+    run_available(refresh_durations_writer(spark, base, out, max_files_per_trigger))
+    table = _run_table(spark, out)
     if table.next_seq() == 0:
         return spark.createDataFrame([], "id string, duration double, sessionid string, rpi string, time bigint")
     return table.read().select(*RUN_COLUMNS)
@@ -100,24 +110,34 @@ def _drain(final_rows: DataFrame, emitted: DataFrame, key: list[str]) -> DataFra
     return emitted.unionByName(final_rows.join(emitted.select(*key), key, "left_anti"))
 
 
+def reading_counts_writer(spark: SparkSession, base: str, out: str,
+                          allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0):
+    """Unstarted writer appending each closed one-minute window once.
+
+    The watermark runs on the window deadline with a delay of the allowance plus
+    ``clock_skew_ms`` (how far device clocks may run ahead of landing), so it
+    never drops a write that the lateness rule counts, and a window is emitted
+    and evicted once no countable write can still arrive.
+    """
+    delay = 60_000 + allowance_ms + clock_skew_ms + 1
+    counted = counted_minutes(telemetry_stream(spark, base), allowance_ms).withColumn(
+        "_deadline_ts", F.timestamp_millis("_deadline"))
+    agg = minute_counts(counted.withWatermark("_deadline_ts", f"{delay} milliseconds"), ("_deadline_ts",))
+    return file_sink(agg.drop("_deadline_ts"), f"{out}/tables/reading_counts",
+                     checkpoint_path(out, "stream_reading_counts"))
+
+
 def stream_reading_counts(spark: SparkSession, base: str, out: str | None = None,
                           allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0) -> DataFrame:
     """Streaming one-minute write counts per device, each window appended once.
 
     A write is too late when it lands more than ``allowance_ms`` after its window
-    ends. The watermark runs on the window deadline with a delay of the
-    allowance plus ``clock_skew_ms`` (how far device clocks may run ahead of
-    landing), so it never drops a write that the lateness rule counts, and a
-    window is emitted and evicted once no countable write can still arrive.
+    ends. After the stream has taken all available input, the windows it still
+    holds open are closed by the batch form of the same aggregation.
     """
     out = job_dir(spark, "stream_reading_counts", out)
-    delay = 60_000 + allowance_ms + clock_skew_ms + 1
-    counted = counted_minutes(telemetry_stream(spark, base), allowance_ms).withColumn(
-        "_deadline_ts", F.timestamp_millis("_deadline"))
-    agg = minute_counts(counted.withWatermark("_deadline_ts", f"{delay} milliseconds"), ("_deadline_ts",))
-    path = f"{out}/tables/reading_counts"
-    run_available(file_sink(agg.drop("_deadline_ts"), path, checkpoint_path(out, "stream_reading_counts")))
-    emitted = read_sink(spark, path)
+    run_available(reading_counts_writer(spark, base, out, allowance_ms, clock_skew_ms))
+    emitted = read_sink(spark, f"{out}/tables/reading_counts")
     final = minute_counts(counted_minutes(read_table(spark, base, "telemetry"), allowance_ms))
     return _drain(final, emitted, ["rpi", "window_start"]).select("rpi", "window_start", "rows", "messages")
 
@@ -149,18 +169,24 @@ def load_aggregate(windows: DataFrame, extra_keys: tuple[str, ...] = ()) -> Data
         F.max(F.when(F.col("sensor") == "g01elevab", F.col("value"))).alias("max_vab"))
 
 
+def sliding_load_writer(spark: SparkSession, base: str, out: str,
+                        allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0):
+    """Unstarted writer appending each closed 15-minute sliding window once."""
+    delay = WIDTH_MS + allowance_ms + clock_skew_ms + 1
+    w = load_windows(telemetry_stream(spark, base), allowance_ms).withColumn(
+        "_deadline_ts", F.timestamp_millis("_deadline"))
+    agg = load_aggregate(w.withWatermark("_deadline_ts", f"{delay} milliseconds"), ("_deadline_ts",))
+    return file_sink(agg.drop("_deadline_ts"), f"{out}/tables/sliding_load",
+                     checkpoint_path(out, "stream_sliding_load"))
+
+
 def stream_sliding_load(spark: SparkSession, base: str, out: str | None = None,
                         allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0) -> DataFrame:
     """Streaming 15-minute sliding load per device (mean g01eles, peak g01elevab),
     with the same lateness rule and watermark reasoning as the minute counts."""
     out = job_dir(spark, "stream_sliding_load", out)
-    delay = WIDTH_MS + allowance_ms + clock_skew_ms + 1
-    w = load_windows(telemetry_stream(spark, base), allowance_ms).withColumn(
-        "_deadline_ts", F.timestamp_millis("_deadline"))
-    agg = load_aggregate(w.withWatermark("_deadline_ts", f"{delay} milliseconds"), ("_deadline_ts",))
-    path = f"{out}/tables/sliding_load"
-    run_available(file_sink(agg.drop("_deadline_ts"), path, checkpoint_path(out, "stream_sliding_load")))
-    emitted = read_sink(spark, path)
+    run_available(sliding_load_writer(spark, base, out, allowance_ms, clock_skew_ms))
+    emitted = read_sink(spark, f"{out}/tables/sliding_load")
     final = load_aggregate(load_windows(read_table(spark, base, "telemetry"), allowance_ms))
     return _drain(final, emitted, ["rpi", "window_start"]).select(
         "rpi", "window_start", "readings", "mean_s", "max_vab")
@@ -186,6 +212,16 @@ def alerts(writes: DataFrame, limits: DataFrame, owners_by_device: DataFrame) ->
                     F.col("rpi").alias("generator_id"), "user_id", "time")
 
 
+def fault_alerts_writer(spark: SparkSession, base: str, out: str, topic: str = "faultAlerts",
+                        topic_format: str = "parquet", topic_options: dict | None = None):
+    """Unstarted writer publishing alerts keyed on msgid."""
+    owners = bounded_broadcast(masters.device_owners(read_table(spark, base, "gensets")).select("rpi", "userid"))
+    rows = alerts(telemetry_stream(spark, base), read_table(spark, base, "sensor_limits"), owners)
+    t = Topic(topic, out, topic_format, topic_options)
+    records = rows.select(F.col("msgid").alias("key"), row_json(rows).alias("value"))
+    return t.stream_writer(records, checkpoint_path(out, "stream_fault_alerts"))
+
+
 def stream_fault_alerts(spark: SparkSession, base: str, out: str | None = None,
                         topic: str = "faultAlerts", topic_format: str = "parquet",
                         topic_options: dict | None = None) -> DataFrame:
@@ -195,28 +231,22 @@ def stream_fault_alerts(spark: SparkSession, base: str, out: str | None = None,
     stream-static join against a size-checked broadcast side).
     """
     out = job_dir(spark, "stream_fault_alerts", out)
-    owners = bounded_broadcast(masters.device_owners(read_table(spark, base, "gensets")).select("rpi", "userid"))
-    rows = alerts(telemetry_stream(spark, base), read_table(spark, base, "sensor_limits"), owners)
-    t = Topic(topic, out, topic_format, topic_options)
-    records = rows.select(F.col("msgid").alias("key"), row_json(rows).alias("value"))
-    run_available(t.stream_writer(records, checkpoint_path(out, "stream_fault_alerts")))
-    return (spark.read.parquet(t.path).select(F.from_json("value", ALERT_ROW).alias("_a"))
+    run_available(fault_alerts_writer(spark, base, out, topic, topic_format, topic_options))
+    return (spark.read.parquet(Topic(topic, out).path).select(F.from_json("value", ALERT_ROW).alias("_a"))
             .select("_a.*"))
 
 
 # --------------------------------------------------------- session features
 
-def stream_session_features(spark: SparkSession, base: str, out: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per-run features current as message writes land.
+def _feature_tables(spark: SparkSession, out: str) -> tuple[KeyedTable, KeyedTable]:
+    return (KeyedTable(spark, f"{out}/tables/session_partials", ["msgid"], ["landed_ms"]),
+            KeyedTable(spark, f"{out}/tables/feature", ["sessionid"], []))
 
-    Each increment upserts per-message partial aggregates (latest landed write
-    wins), then recomputes the sessions it touched, including a session a
-    rewritten message left, and upserts their feature rows.
-    """
-    out = job_dir(spark, "stream_session_features", out)
-    parts = KeyedTable(spark, f"{out}/tables/session_partials", ["msgid"], ["landed_ms"])
-    table = KeyedTable(spark, f"{out}/tables/feature", ["sessionid"], [])
+
+def session_features_writer(spark: SparkSession, base: str, out: str,
+                            max_files_per_trigger: int | None = None):
+    """Unstarted writer that keeps per-message partials and the feature table current."""
+    parts, table = _feature_tables(spark, out)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
         latest = latest_telemetry(batch)
@@ -246,9 +276,21 @@ def stream_session_features(spark: SparkSession, base: str, out: str | None = No
         changes = rows.withColumn("_gone", F.lit(False)).unionByName(empty.withColumn("_gone", F.lit(True)))
         table.upsert(changes, seq=epoch, deleted="_gone")
 
-    writer = telemetry_stream(spark, base, max_files_per_trigger).writeStream.foreachBatch(upsert).option(
+    return telemetry_stream(spark, base, max_files_per_trigger).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_path(out, "stream_session_features"))
-    run_available(writer)
+
+
+def stream_session_features(spark: SparkSession, base: str, out: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep per-run features current as message writes land.
+
+    Each increment upserts per-message partial aggregates (latest landed write
+    wins), then recomputes the sessions it touched, including a session a
+    rewritten message left, and upserts their feature rows.
+    """
+    out = job_dir(spark, "stream_session_features", out)
+    run_available(session_features_writer(spark, base, out, max_files_per_trigger))
+    _, table = _feature_tables(spark, out)
     if table.next_seq() == 0:
         return spark.createDataFrame([], "id string, sessionid string, durationstart double, maxtem double, "
                                          "mintem double, avrtem double")
