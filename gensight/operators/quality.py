@@ -35,8 +35,13 @@ def late_arrivals(writes: DataFrame, late_ms: int = 300_000) -> DataFrame:
 
 
 def duplicate_deliveries(writes: DataFrame) -> DataFrame:
-    """Per device: writes, messages, repeated ids and ids rewritten with other content."""
-    content = F.struct("sessionid", "time", "type", "data")
+    """Per device: writes, messages, repeated ids and ids rewritten with other content.
+
+    Contents are compared through a SHA-256 digest of their JSON form (null
+    fields omitted, reading order kept), so the distinct count shuffles 32 bytes
+    per write rather than the readings themselves.
+    """
+    content = F.sha2(F.to_json(F.struct("sessionid", "time", "type", "data")), 256)
     per_msg = writes.groupBy("rpi", "msgid").agg(
         F.count(F.lit(1)).alias("_w"), F.countDistinct(content).alias("_v"))
     return per_msg.groupBy("rpi").agg(
