@@ -63,5 +63,16 @@ def keyed_write(spark: SparkSession, out: str, table: str, rows: DataFrame, key:
     return kt.read()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the cluster's checkpoint folder and cut its lineage.
+
+    For an intermediate that several branches of one plan read (the sequence
+    operators read their input two or three times), so the work behind it is
+    not repeated per branch; a lost executor re-reads the checkpoint files.
+    """
+    settings.checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, out: str | None) -> str:
     return settings.output_dir(spark, job, out)

@@ -60,7 +60,7 @@ def fault_counts_by_city(spark: SparkSession, base: str) -> DataFrame:
 
 def fault_episodes(spark: SparkSession, base: str, quiet_ms: int = 60_000) -> DataFrame:
     """Faults of one device and sensor merged into episodes split by quiet spells."""
-    return flt.fault_episodes(faults(spark, base), quiet_ms)
+    return flt.fault_episodes(common.materialize(faults(spark, base)), quiet_ms)
 
 
 def fault_rate_by_model(spark: SparkSession, base: str) -> DataFrame:
