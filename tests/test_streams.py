@@ -10,6 +10,7 @@ from gensight.operators.latest import latest_telemetry
 from gensight.plans import status as status_jobs
 from gensight.streaming import feed_streams, telemetry_streams
 from gensight.streaming.runner import checkpoint_path
+from tests.compare import spark_rows
 from tests.conftest import data_dir
 from tests.rows import T0, msg, telemetry
 
@@ -106,3 +107,21 @@ def test_reading_counts_stream_equals_rule(spark, out):
     want = telemetry_streams.minute_counts(telemetry_streams.counted_minutes(src))
     assert got.count() == got.select("rpi", "window_start").distinct().count()
     assert rows_of(got) == rows_of(want.select("rpi", "window_start", "rows", "messages"))
+
+
+def test_sliding_load_stream_equals_rule(spark, out):
+    base = data_dir("sf0.01")
+    src = spark.read.parquet(os.path.join(base, "telemetry.parquet"))
+    staged = os.path.join(out, "in")
+    stage(src, staged, "telemetry", 3, ["landed_ms"])
+    got = telemetry_streams.stream_sliding_load(spark, staged, os.path.join(out, "job"))
+    want = telemetry_streams.load_aggregate(telemetry_streams.load_windows(src))
+    assert got.count() == got.select("rpi", "window_start").distinct().count()
+    assert spark_rows(got) == spark_rows(want.select("rpi", "window_start", "readings", "mean_s", "max_vab"))
+
+
+def test_cli_runs_a_job(spark, out, capsys):
+    from gensight.__main__ import main
+
+    main(["plans.monitoring:late_arrivals", "--base", data_dir("sf0.001"), "--param", "late_ms=300000"])
+    assert int(capsys.readouterr().out.strip()) > 0
