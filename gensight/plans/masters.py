@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gensight.operators import dimensions, masters
+from gensight.plans.common import materialize
 from gensight.sources.tables import read_table
 
 
@@ -20,7 +21,7 @@ def latest_owners(spark: SparkSession, base: str) -> DataFrame:
 
 def device_owner_history(spark: SparkSession, base: str) -> DataFrame:
     """Validity history of each genset's owner, city and specification."""
-    return masters.owner_history(read_table(spark, base, "gensets"))
+    return masters.owner_history(materialize(read_table(spark, base, "gensets")))
 
 
 def owner_directory(spark: SparkSession, base: str) -> DataFrame:
