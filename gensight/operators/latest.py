@@ -1,14 +1,10 @@
 """Latest row per key: the keyed-table rule "the last write of a key wins".
 
-Two plans are offered:
-
-* ``latest_by_rank`` (greatest rank wins): one exchange on the key, then a
-  window ``max(rank)`` over each key, sorted only after the shuffle. Repeats
-  are rare in landed tables, so a map-side reduction would save little while
-  sorting every scan partition; this plan does no map-side sort at all.
-* ``latest_by_key`` (any sort order): ``row_number() = 1``, which Spark plans
-  with a ``WindowGroupLimit`` before and after the shuffle, for inputs where
-  many rows share a key.
+Both helpers plan as ``row_number() = 1`` over a window per key, which Spark
+turns into a ``WindowGroupLimit`` before the shuffle as well as after it: each
+task keeps only its best row per key before exchanging. A message redelivered
+many times (a group of copies that may hold a large share of all rows) is
+therefore reduced to one row per task before it reaches a reducer.
 """
 
 from __future__ import annotations
@@ -25,12 +21,9 @@ def latest_by_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFra
 
 def latest_by_rank(df: DataFrame, key: list[str], rank: list[Column]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``rank`` (compared left to
-    right, nulls lowest). Rows equal in key and rank are taken to be copies and
-    one of them is kept."""
-    w = Window.partitionBy(*key)
-    ranked = df.withColumn("_rk", F.struct(*[c.alias(f"r{i}") for i, c in enumerate(rank)]))
-    best = ranked.withColumn("_best", F.max("_rk").over(w)).where(F.col("_rk").eqNullSafe(F.col("_best")))
-    return best.dropDuplicates(key).drop("_rk", "_best")
+    right, nulls lowest). Give a content hash as the last rank column to make
+    the choice among differing tied rows the same on every run."""
+    return latest_by_key(df, key, [c.desc_nulls_last() for c in rank])
 
 
 def content_hash(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
