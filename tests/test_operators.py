@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -55,20 +56,25 @@ def _sequence_rows(spark, n=400, seed=7):
     return spark.createDataFrame(rows, "k string, t bigint, m string")
 
 
-def test_with_neighbour_matches_plain_window(spark):
+@pytest.mark.parametrize("max_rows", [None, 5])
+def test_with_neighbour_matches_plain_window(spark, max_rows):
+    # max_rows=5 makes every time bucket "hot", so the balanced range buckets are used
     df = _sequence_rows(spark)
     w = Window.partitionBy("k").orderBy("t", "m")
     for direction, fn in (("previous", F.lag), ("next", F.lead)):
-        got = with_neighbour(df, ["k"], ["t", "m"], "t", ["m", "t"], direction=direction)
+        got = with_neighbour(df, ["k"], ["t", "m"], "t", ["m", "t"], direction=direction,
+                             max_bucket_rows=max_rows)
         got = {(r["m"], r["_nb"]["m"] if r["_nb"] else None) for r in got.collect()}
         want = {(r["m"], r["n"]) for r in df.select("m", fn("m").over(w).alias("n")).collect()}
         assert got == want
 
 
-def test_label_islands_matches_running_sum(spark):
+@pytest.mark.parametrize("max_rows", [None, 5])
+def test_label_islands_matches_running_sum(spark, max_rows):
     df = _sequence_rows(spark)
     quiet = 1_800_000
-    prev = with_neighbour(df, ["k"], ["t", "m"], "t", ["t"], name="_p", keep_bucket=True)
+    prev = with_neighbour(df, ["k"], ["t", "m"], "t", ["t"], name="_p", keep_bucket=True,
+                          max_bucket_rows=max_rows)
     starts = F.col("_p").isNull() | ((F.col("t") - F.col("_p.t")) > quiet)
     got = label_islands(prev, ["k"], ["t", "m"], "t", starts, name="_i")
     got_groups = {}
