@@ -99,8 +99,12 @@ def counted_minutes(rows: DataFrame, allowance_ms: int = LATE_ALLOWANCE_MS) -> D
 
 
 def minute_counts(counted: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    return counted.groupBy("rpi", "window_start", *extra_keys).agg(
-        F.count(F.lit(1)).alias("rows"), F.size(F.collect_set("msgid")).cast("bigint").alias("messages"))
+    """Rows and distinct messages per (device, window), as two aggregations: per
+    message first, then per window, so no group's message ids are gathered in one
+    place (in a stream, both keep only counters in their state)."""
+    per_msg = counted.groupBy("rpi", "window_start", *extra_keys, "msgid").agg(F.count(F.lit(1)).alias("_n"))
+    return per_msg.groupBy("rpi", "window_start", *extra_keys).agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("messages"))
 
 
 def _drain(final_rows: DataFrame, emitted: DataFrame, key: list[str]) -> DataFrame:
