@@ -1,7 +1,7 @@
 """Owner, city and fleet activity reports per period, and daily run totals.
 
-These outputs have no formula in the original system, only table layouts; the
-formulas here are this library's:
+The report tables' layouts are fixed by their readers; their formulas are
+defined here:
 
 * a report covers ``[start_ms, stop_ms)``; a run counts wholly in the period
   of its stop message, with ``active ms = end - begin`` (null or negative

@@ -1,8 +1,8 @@
 """Message and table schemas.
 
 Column names follow the device protocol and the keyed tables, misspellings
-included (``insatll``, ``adress``, ``amcahrtid``, ``hal_year``): they are the
-data contract shared with devices and downstream readers.
+included (``insatll``, ``adress``, ``amcahrtid``, ``hal_year``): devices and
+downstream readers use exactly these names.
 """
 
 from pyspark.sql import types as T
