@@ -5,9 +5,12 @@ Parquet without a table format this is merge-on-read: each upsert appends one
 batch folder ``seq=<n>``; readers keep, per key, the row that is latest by the
 table's order columns, then by batch. Appending never rewrites earlier batches,
 a retried batch only adds identical rows, and a tombstone row (``_deleted``)
-removes a key. ``compact`` rewrites the resolved rows into a new folder and
-switches readers to it by appending to a pointer log, only after the write
-completed.
+removes a key. ``compact_in_place`` appends the resolved content as a new
+*base* batch and records it in the ``_bases`` log once written; readers then
+prune to the batches from the latest base on, so read cost stays bounded for
+tables that a stream upserts every few seconds. Nothing is deleted. The
+module-level ``compact`` rewrites rows into a new version folder and switches
+readers by appending to a pointer log, only after the write completed.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from gensight.operators.latest import content_hash, latest_by_rank
 
 SEQ = "seq"
 DELETED = "_deleted"
+# Stream increments between in-place compactions of a keyed table.
+COMPACT_EVERY = 50
 
 
 class KeyedTable:
@@ -58,6 +63,36 @@ class KeyedTable:
         rows.write.mode("append").parquet(f"{self.path}/{SEQ}={n:012d}")
         return n
 
+    def upsert_increment(self, rows: DataFrame, epoch: int, deleted: str | None = None,
+                         compact_every: int | None = COMPACT_EVERY) -> None:
+        """Upsert one stream increment and compact every ``compact_every`` epochs.
+
+        Epoch ``e`` is batch ``2e`` and its compaction base batch ``2e + 1``, so a
+        base never shares a batch with an increment, and a replayed epoch only
+        adds identical rows to the same two batches.
+        """
+        self.upsert(rows, seq=2 * epoch, deleted=deleted)
+        if compact_every and epoch > 0 and epoch % compact_every == 0:
+            self.compact_in_place(seq=2 * epoch + 1)
+
+    def _bases_path(self) -> str:
+        return f"{self.path}/_bases"
+
+    def latest_base(self) -> int | None:
+        """Batch number of the latest compacted base (None before the first)."""
+        if not settings.path_exists(self.spark, self._bases_path()):
+            return None
+        row = self.spark.read.parquet(self._bases_path()).agg(F.max("seq").alias("m")).collect()[0]
+        return row["m"]
+
+    def compact_in_place(self, seq: int | None = None) -> int:
+        """Append the current content as a base batch and point readers at it."""
+        current = self.read()
+        n = self.upsert(current, seq=seq)
+        (self.spark.createDataFrame([(n,)], "seq bigint").coalesce(1)
+         .write.mode("append").parquet(self._bases_path()))
+        return n
+
     def compact(self, target: str) -> "KeyedTable":
         """Write the current content (tombstones applied) as batch 0 of a new table at
         ``target`` and return it; the table being read is left as it is."""
@@ -74,6 +109,9 @@ class KeyedTable:
                 raise ValueError(f"keyed table {self.path} is empty and has no schema")
             return self.spark.createDataFrame([], self.schema)
         raw = self.spark.read.parquet(self.path)
+        base = self.latest_base()
+        if base is not None:
+            raw = raw.where(F.col(SEQ) >= F.lit(base))
         rank = [F.col(c) for c in self.order] + [F.col(SEQ), content_hash(raw)]
         current = latest_by_rank(raw, self.key, rank)
         return current.where(~F.col(DELETED)).drop(DELETED, SEQ)

@@ -64,7 +64,7 @@ def refresh_durations_writer(spark: SparkSession, base: str, out: str,
         ids = (spark.read.parquet(table.path).select("id").distinct()
                if table.next_seq() > 0 else spark.createDataFrame([], "id string"))
         changes = run_increment(batch, ids)
-        table.upsert(changes, seq=epoch, deleted="_gone")
+        table.upsert_increment(changes, epoch, deleted="_gone")
 
     stream = telemetry_stream(spark, base, max_files_per_trigger)
     return stream.writeStream.foreachBatch(upsert).option(
@@ -270,7 +270,7 @@ def session_features_writer(spark: SparkSession, base: str, out: str,
         changes = (new_parts.select("msgid", "sessionid", "tw_max", "tw_min", "tw_sum", "tw_n", "ramp_time",
                                     "landed_ms").withColumn("_gone", F.lit(False))
                    .unionByName(tomb.withColumn("_gone", F.lit(True))))
-        parts.upsert(changes, seq=epoch, deleted="_gone")
+        parts.upsert_increment(changes, epoch, deleted="_gone")
         current = parts.read().join(touched, "sessionid", "left_semi")
         rows = feat.features_from_partials(current).select(*feat.FEATURE_COLUMNS)
         # sessions left with no message lose their feature row
@@ -278,7 +278,7 @@ def session_features_writer(spark: SparkSession, base: str, out: str,
             F.lit(None).cast("string").alias("id"), "sessionid",
             *[F.lit(None).cast("double").alias(c) for c in feat.FEATURE_COLUMNS[2:]])
         changes = rows.withColumn("_gone", F.lit(False)).unionByName(empty.withColumn("_gone", F.lit(True)))
-        table.upsert(changes, seq=epoch, deleted="_gone")
+        table.upsert_increment(changes, epoch, deleted="_gone")
 
     return telemetry_stream(spark, base, max_files_per_trigger).writeStream.foreachBatch(upsert).option(
         "checkpointLocation", checkpoint_path(out, "stream_session_features"))

@@ -101,3 +101,33 @@ def test_legacy_records(spark):
     assert got == [("a", "C_O2", 1.5), ("a", "T_H2O", 2.0)]
     st = {r["msgid"]: r["status"] for r in legacy.legacy_status(df).collect()}
     assert st == {"s1": 1, "s2": None}
+
+
+def test_compaction_in_place_bounds_reads_and_keeps_content(spark, out):
+    kt = KeyedTable(spark, f"{out}/kt", ["k"], ["t"])
+    for i in range(3):
+        kt.upsert(spark.createDataFrame([("a", i, f"v{i}"), (f"k{i}", 0, "x")], "k string, t bigint, v string"))
+    gone = spark.createDataFrame([("k0", 9, None, True)], "k string, t bigint, v string, g boolean")
+    kt.upsert(gone, deleted="g")
+    before = sorted(tuple(r) for r in kt.read().collect())
+    base = kt.compact_in_place()
+    assert kt.latest_base() == base
+    assert sorted(tuple(r) for r in kt.read().collect()) == before
+    kt.upsert(spark.createDataFrame([("a", 1, "older")], "k string, t bigint, v string"))
+    kt.upsert(spark.createDataFrame([("a", 5, "newer")], "k string, t bigint, v string"))
+    after = dict((r["k"], r["v"]) for r in kt.read().collect())
+    assert after == {"a": "newer", "k1": "x", "k2": "x"}
+
+
+def test_increments_with_compaction_equal_plain_upserts(spark, out):
+    plain = KeyedTable(spark, f"{out}/p", ["k"], [])
+    compacted = KeyedTable(spark, f"{out}/c", ["k"], [])
+    for epoch in range(5):
+        rows = spark.createDataFrame([("a", f"e{epoch}", epoch == 3), (f"k{epoch}", "x", False)],
+                                     "k string, v string, g boolean")
+        plain.upsert_increment(rows, epoch, deleted="g", compact_every=None)
+        compacted.upsert_increment(rows, epoch, deleted="g", compact_every=1)
+        if epoch == 2:
+            compacted.upsert_increment(rows, epoch, deleted="g", compact_every=1)  # a replayed epoch
+        assert sorted(map(tuple, compacted.read().collect())) == sorted(map(tuple, plain.read().collect()))
+    assert compacted.latest_base() == 9
