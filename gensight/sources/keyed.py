@@ -102,16 +102,19 @@ class KeyedTable:
         out.upsert(self.read(), seq=0)
         return out
 
+    def raw(self) -> DataFrame:
+        """Unresolved rows of the batches from the latest base on (with ``seq``)."""
+        raw = self.spark.read.parquet(self.path)
+        base = self.latest_base()
+        return raw if base is None else raw.where(F.col(SEQ) >= F.lit(base))
+
     def read(self) -> DataFrame:
         """The current content: one row per key, tombstoned keys removed."""
         if not self._batches():
             if self.schema is None:
                 raise ValueError(f"keyed table {self.path} is empty and has no schema")
             return self.spark.createDataFrame([], self.schema)
-        raw = self.spark.read.parquet(self.path)
-        base = self.latest_base()
-        if base is not None:
-            raw = raw.where(F.col(SEQ) >= F.lit(base))
+        raw = self.raw()
         rank = [F.col(c) for c in self.order] + [F.col(SEQ), content_hash(raw)]
         current = latest_by_rank(raw, self.key, rank)
         return current.where(~F.col(DELETED)).drop(DELETED, SEQ)

@@ -61,7 +61,7 @@ def refresh_durations_writer(spark: SparkSession, base: str, out: str,
     table = _run_table(spark, out)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        ids = (spark.read.parquet(table.path).select("id").distinct()
+        ids = (table.raw().select("id").distinct()
                if table.next_seq() > 0 else spark.createDataFrame([], "id string"))
         changes = run_increment(batch, ids)
         table.upsert_increment(changes, epoch, deleted="_gone")
