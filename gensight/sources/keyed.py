@@ -108,6 +108,16 @@ class KeyedTable:
         base = self.latest_base()
         return raw if base is None else raw.where(F.col(SEQ) >= F.lit(base))
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the given keys only: the raw batches are semi-joined to
+        ``keys`` before resolving, which is exact because resolution is per key."""
+        if not self._batches():
+            return self.read()
+        raw = self.raw().join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        rank = [F.col(c) for c in self.order] + [F.col(SEQ), content_hash(raw)]
+        current = latest_by_rank(raw, self.key, rank)
+        return current.where(~F.col(DELETED)).drop(DELETED, SEQ)
+
     def read(self) -> DataFrame:
         """The current content: one row per key, tombstoned keys removed."""
         if not self._batches():

@@ -257,12 +257,12 @@ def session_features_writer(spark: SparkSession, base: str, out: str,
         new_parts = feat.session_partials(latest).join(latest.select("msgid", "landed_ms"), "msgid")
         # the partial row of a message whose latest write lost its session id
         orphaned = latest.where(F.col("sessionid").isNull()).select("msgid", "landed_ms")
-        before = parts.read() if parts.next_seq() > 0 else None
         touched = new_parts.select("sessionid")
-        if before is not None:
-            moved = before.join(latest.select("msgid"), "msgid", "left_semi").select("sessionid")
+        if parts.next_seq() > 0:
+            # sessions that this increment's rewritten messages belonged to before
+            moved = parts.read_keys(latest.select("msgid")).select("sessionid")
             touched = touched.unionByName(moved)
-        touched = touched.distinct()
+        touched = touched.where(F.col("sessionid").isNotNull()).distinct()
         tomb = orphaned.select("msgid", *[F.lit(None).cast(t).alias(c) for c, t in
                                           (("sessionid", "string"), ("tw_max", "double"), ("tw_min", "double"),
                                            ("tw_sum", "double"), ("tw_n", "bigint"), ("ramp_time", "bigint"))],
@@ -271,7 +271,10 @@ def session_features_writer(spark: SparkSession, base: str, out: str,
                                     "landed_ms").withColumn("_gone", F.lit(False))
                    .unionByName(tomb.withColumn("_gone", F.lit(True))))
         parts.upsert_increment(changes, epoch, deleted="_gone")
-        current = parts.read().join(touched, "sessionid", "left_semi")
+        # current partials of the touched sessions: the messages with any write in
+        # them, resolved, then kept when their latest write is still in them
+        ids = parts.raw().join(touched, "sessionid", "left_semi").select("msgid")
+        current = parts.read_keys(ids).join(touched, "sessionid", "left_semi")
         rows = feat.features_from_partials(current).select(*feat.FEATURE_COLUMNS)
         # sessions left with no message lose their feature row
         empty = touched.join(current.select("sessionid"), "sessionid", "left_anti").select(
