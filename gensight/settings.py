@@ -73,3 +73,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def recommended_conf(total_input_bytes: int | None = None) -> dict[str, str]:
+    """Session settings these jobs are planned for (the library sets none itself).
+
+    AQE re-plans joins from runtime sizes, coalesces small shuffle partitions
+    and splits skewed join partitions; scans read 256 MB splits. With
+    ``total_input_bytes``, the initial shuffle partition count targets about
+    256 MB per partition before AQE coalescing.
+    """
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+    if total_input_bytes:
+        parts = max(200, int(total_input_bytes // (256 * 1024 * 1024)))
+        conf["spark.sql.shuffle.partitions"] = str(parts)
+    return conf
