@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gensight.operators import quality, readings
 from gensight.operators import runs as run_ops
-from gensight.plans.common import READING_COLUMNS, RUN_COLUMNS, messages
+from gensight.plans.common import READING_COLUMNS, RUN_COLUMNS, materialize, messages
 from gensight.sources.tables import read_table
 
 # End of the reporting window of the bundled March 2025 data (2025-03-29 00:00 UTC).
@@ -35,7 +35,9 @@ def sensor_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def message_gaps(spark: SparkSession, base: str, gap_ms: int = 60_000) -> DataFrame:
     """Silences longer than ``gap_ms`` between consecutive messages of a device."""
-    return quality.message_gaps(messages(spark, base, ["rpi", "time"]), gap_ms)
+    # the sequence step reads its input more than once (bucket check, windows,
+    # bucket summary): resolve the current messages once
+    return quality.message_gaps(materialize(messages(spark, base, ["rpi", "time"])), gap_ms)
 
 
 def hourly_sensor_means(spark: SparkSession, base: str) -> DataFrame:

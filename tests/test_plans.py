@@ -58,6 +58,6 @@ def test_ml_vectors_handle_invalid(spark):
 
 
 def test_jobs_on_current_messages_prune_the_readings_column(spark):
-    p = plan(monitoring.message_gaps(spark, data_dir("sf0.01")))
+    p = plan(current_messages(spark, data_dir("sf0.01"), ["rpi", "time"]))
     assert "ReadSchema: struct<msgid:string,rpi:string,time:bigint,landed_ms:bigint>" in p
     assert "data:array" not in p
