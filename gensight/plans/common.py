@@ -18,18 +18,21 @@ RUN_COLUMNS = ["sessionid", "rpi", "time", "data"]
 READING_COLUMNS = ["sessionid", "rpi", "type", "time", "data"]
 
 
-def messages(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+def messages(spark: SparkSession, base: str, columns: list[str] | None = None,
+             resolved: bool = False) -> DataFrame:
     """Current message table: one row per msgid, the latest landed write.
 
     ``columns`` limits the table to what the job uses, so the scan reads only
     those columns (``data`` is most of the bytes). Writes of one msgid tied on
     landed_ms are told apart by a hash of the same columns: tied writes that
     differ only in other columns give the job the same answer either way.
+    ``resolved=True`` reads a compacted table as it is.
     """
     table = read_table(spark, base, "telemetry")
     if columns is not None:
         table = table.select(*dict.fromkeys(["msgid", *columns, "landed_ms"]))
-    return latest_telemetry(table)
+    # a compacted table (see compact_telemetry) already holds one row per msgid
+    return table if resolved else latest_telemetry(table)
 
 
 def devices(spark: SparkSession, base: str) -> DataFrame:

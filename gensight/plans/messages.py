@@ -46,16 +46,18 @@ def run_pairs(spark: SparkSession, base: str) -> DataFrame:
 def run_durations(spark: SparkSession, base: str, out: str | None = None,
                   as_of_ms: int | None = None, lookback_ms: int | None = None,
                   topic: str = "analyticoperation", topic_format: str = "parquet",
-                  topic_options: dict | None = None) -> DataFrame:
+                  topic_options: dict | None = None, resolved: bool = False) -> DataFrame:
     """Hours per finished run: upserted into the run table and published to a topic.
 
     The rows are computed once: the run table batch is written first, and the
     topic is published from that written batch. ``lookback_ms=None`` (the
     default here) covers all history; the scheduled form passes ``as_of_ms`` and
-    a look-back such as ``runs.DEFAULT_LOOKBACK_MS``.
+    a look-back such as ``runs.DEFAULT_LOOKBACK_MS``. With ``resolved=True``
+    ``base`` holds a compacted message table (one row per msgid): the plan is
+    then one scan with the look-back pushed into it and no exchange.
     """
     out = job_dir(spark, "run_durations", out)
-    rows = run_ops.run_durations(messages(spark, base, RUN_COLUMNS), as_of_ms, lookback_ms)
+    rows = run_ops.run_durations(messages(spark, base, RUN_COLUMNS, resolved), as_of_ms, lookback_ms)
     table = KeyedTable(spark, f"{out}/tables/analyticoperation", ["id"], [])
     seq = table.upsert(rows)
     written = spark.read.parquet(f"{table.path}/seq={seq:012d}").drop("_deleted")

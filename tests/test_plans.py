@@ -61,3 +61,16 @@ def test_jobs_on_current_messages_prune_the_readings_column(spark):
     p = plan(current_messages(spark, data_dir("sf0.01"), ["rpi", "time"]))
     assert "ReadSchema: struct<msgid:string,rpi:string,time:bigint,landed_ms:bigint>" in p
     assert "data:array" not in p
+
+
+def test_run_durations_over_a_compacted_table(spark, out):
+    base = os.path.join(out, "compacted")
+    current_messages(spark, data_dir("sf0.01")).write.parquet(os.path.join(base, "telemetry.parquet"))
+    rows = runs.run_durations(current_messages(spark, base, ["sessionid", "rpi", "time", "data"], resolved=True),
+                              as_of_ms=1743206400000, lookback_ms=86_400_000)
+    p = plan(rows)
+    assert p.count("FileScan parquet") == 1 and "Exchange" not in p
+    assert "GreaterThan(time,1743120000000)" in p
+    full = runs.run_durations(current_messages(spark, data_dir("sf0.01")), as_of_ms=1743206400000,
+                              lookback_ms=86_400_000)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, full.collect()))
