@@ -83,3 +83,19 @@ def ml_vectors(vectors: DataFrame, handle_invalid: str = "error", output: str =
 
     return VectorAssembler(inputCols=FEATURE_ORDER, outputCol=output,
                            handleInvalid=handle_invalid).transform(vectors)
+
+
+def ramp_up_by_device(features: DataFrame) -> DataFrame:
+    """Engine-start health per device, from session features.
+
+    Per device (the text before the last two ``-`` of the run id): runs,
+    runs that reached the ramp threshold, and the mean and longest ramp-up in
+    seconds over those.
+    """
+    from gensight.functions.ids import text_before_last_two
+
+    f = features.withColumn("rpi", text_before_last_two("sessionid")).where(F.col("rpi").isNotNull())
+    ramped = F.col("durationstart").isNotNull()
+    return f.groupBy("rpi").agg(
+        F.count(F.lit(1)).alias("runs"), F.count(F.when(ramped, F.lit(1))).alias("ramped"),
+        F.avg("durationstart").alias("mean_ramp_seconds"), F.max("durationstart").alias("max_ramp_seconds"))

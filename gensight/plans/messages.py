@@ -87,6 +87,11 @@ def session_features(spark: SparkSession, base: str, out: str | None = None) ->
     return keyed_write(spark, out, "feature", rows, ["id"]).select(*feat.FEATURE_COLUMNS)
 
 
+def ramp_up_by_device(spark: SparkSession, base: str) -> DataFrame:
+    """Per device: runs, runs reaching 95% of nominal shaft speed, mean and longest ramp-up."""
+    return feat.ramp_up_by_device(feat.session_features(messages(spark, base, ["sessionid", "time", "data"])))
+
+
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Six-reading electrical feature vectors for prediction."""
     return feat.feature_vectors(readings.pivot_readings(messages(spark, base, ["data"])))
