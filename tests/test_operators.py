@@ -14,6 +14,7 @@ from gensight.operators.sequences import label_islands, with_neighbour
 
 
 def test_decimal_value(spark):
+    # made-up reading texts, some deliberately unreadable
     cases = [("1", 1.0), ("-2.5", -2.5), (" 47.1 ", 47.1), ("1e3", 1000.0), (".5", 0.5), ("5.", 5.0),
              ("+3", 3.0), ("", None), ("nan", None), ("NaN", None), ("Infinity", None), ("inf", None),
              ("1,5", None), ("1.5d", None), ("0x10", None), ("err", None), ("-", None), (None, None)]

@@ -46,6 +46,7 @@ def test_repeated_sensor_first_value_wins(spark):
 
 
 def test_bad_numbers(spark):
+    # made-up unreadable and odd reading values
     rows = [msg("end_bad", [("g01opetb", str(T0)), ("g01opete", "err")]),
             msg("begin_bad", [("g01opetb", "nan"), ("g01opete", str(T0))]),
             msg("neg", [("g01opetb", str(T0)), ("g01opete", str(T0 - 3_600_000))]),
