@@ -115,16 +115,20 @@ def _drain(final_rows: DataFrame, emitted: DataFrame, key: list[str]) -> DataFra
 
 
 def reading_counts_writer(spark: SparkSession, base: str, out: str,
-                          allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0):
+                          allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0,
+                          max_files_per_trigger: int | None = None):
     """Unstarted writer appending each closed one-minute window once.
 
     The watermark runs on the window deadline with a delay of the allowance plus
     ``clock_skew_ms`` (how far device clocks may run ahead of landing), so it
     never drops a write that the lateness rule counts, and a window is emitted
-    and evicted once no countable write can still arrive.
+    and evicted once no countable write can still arrive. This holds when
+    increments arrive in landing order (a file stream takes files by
+    modification time); ``clock_skew_ms`` also absorbs landing out of order by
+    up to that much.
     """
     delay = 60_000 + allowance_ms + clock_skew_ms + 1
-    counted = counted_minutes(telemetry_stream(spark, base), allowance_ms).withColumn(
+    counted = counted_minutes(telemetry_stream(spark, base, max_files_per_trigger), allowance_ms).withColumn(
         "_deadline_ts", F.timestamp_millis("_deadline"))
     agg = minute_counts(counted.withWatermark("_deadline_ts", f"{delay} milliseconds"), ("_deadline_ts",))
     return file_sink(agg.drop("_deadline_ts"), f"{out}/tables/reading_counts",
@@ -132,7 +136,8 @@ def reading_counts_writer(spark: SparkSession, base: str, out: str,
 
 
 def stream_reading_counts(spark: SparkSession, base: str, out: str | None = None,
-                          allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0) -> DataFrame:
+                          allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming one-minute write counts per device, each window appended once.
 
     A write is too late when it lands more than ``allowance_ms`` after its window
@@ -140,7 +145,7 @@ def stream_reading_counts(spark: SparkSession, base: str, out: str | None = None
     holds open are closed by the batch form of the same aggregation.
     """
     out = job_dir(spark, "stream_reading_counts", out)
-    run_available(reading_counts_writer(spark, base, out, allowance_ms, clock_skew_ms))
+    run_available(reading_counts_writer(spark, base, out, allowance_ms, clock_skew_ms, max_files_per_trigger))
     emitted = read_sink(spark, f"{out}/tables/reading_counts")
     final = minute_counts(counted_minutes(read_table(spark, base, "telemetry"), allowance_ms))
     return _drain(final, emitted, ["rpi", "window_start"]).select("rpi", "window_start", "rows", "messages")
@@ -174,10 +179,11 @@ def load_aggregate(windows: DataFrame, extra_keys: tuple[str, ...] = ()) -> Data
 
 
 def sliding_load_writer(spark: SparkSession, base: str, out: str,
-                        allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0):
+                        allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0,
+                        max_files_per_trigger: int | None = None):
     """Unstarted writer appending each closed 15-minute sliding window once."""
     delay = WIDTH_MS + allowance_ms + clock_skew_ms + 1
-    w = load_windows(telemetry_stream(spark, base), allowance_ms).withColumn(
+    w = load_windows(telemetry_stream(spark, base, max_files_per_trigger), allowance_ms).withColumn(
         "_deadline_ts", F.timestamp_millis("_deadline"))
     agg = load_aggregate(w.withWatermark("_deadline_ts", f"{delay} milliseconds"), ("_deadline_ts",))
     return file_sink(agg.drop("_deadline_ts"), f"{out}/tables/sliding_load",
@@ -185,11 +191,12 @@ def sliding_load_writer(spark: SparkSession, base: str, out: str,
 
 
 def stream_sliding_load(spark: SparkSession, base: str, out: str | None = None,
-                        allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0) -> DataFrame:
+                        allowance_ms: int = LATE_ALLOWANCE_MS, clock_skew_ms: int = 0,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming 15-minute sliding load per device (mean g01eles, peak g01elevab),
     with the same lateness rule and watermark reasoning as the minute counts."""
     out = job_dir(spark, "stream_sliding_load", out)
-    run_available(sliding_load_writer(spark, base, out, allowance_ms, clock_skew_ms))
+    run_available(sliding_load_writer(spark, base, out, allowance_ms, clock_skew_ms, max_files_per_trigger))
     emitted = read_sink(spark, f"{out}/tables/sliding_load")
     final = load_aggregate(load_windows(read_table(spark, base, "telemetry"), allowance_ms))
     return _drain(final, emitted, ["rpi", "window_start"]).select(

@@ -1,7 +1,9 @@
 """Streams equal their batch form, across increments and restarts."""
 
 import os
+import time
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gensight.operators import runs
@@ -16,9 +18,14 @@ from tests.rows import T0, msg, telemetry
 
 
 def stage(df, folder, name, parts, order):
-    """Write ``df`` as ``parts`` files ordered by ``order`` (arrival increments)."""
-    (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-     .write.parquet(os.path.join(folder, f"{name}.parquet")))
+    """Land ``df`` as ``parts`` increments in ``order``: one append per increment,
+    so the file stream sees them in arrival order (by file modification time)."""
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
+    path = os.path.join(folder, f"{name}.parquet")
+    for i in range(1, parts + 1):
+        piece = ranked.where(F.col("_part") == i).drop("_part").coalesce(1).sortWithinPartitions(*order)
+        piece.write.mode("append").parquet(path)
+        time.sleep(1.1)
 
 
 def rows_of(df):
@@ -103,7 +110,9 @@ def test_reading_counts_stream_equals_rule(spark, out):
     src = spark.read.parquet(os.path.join(base, "telemetry.parquet"))
     staged = os.path.join(out, "in")
     stage(src, staged, "telemetry", 3, ["landed_ms"])
-    got = telemetry_streams.stream_reading_counts(spark, staged, os.path.join(out, "job"))
+    got = telemetry_streams.stream_reading_counts(spark, staged, os.path.join(out, "job"), max_files_per_trigger=1)
+    emitted = spark.read.parquet(os.path.join(out, "job", "tables", "reading_counts"))
+    assert emitted.count() > 0.9 * got.count()
     want = telemetry_streams.minute_counts(telemetry_streams.counted_minutes(src))
     assert got.count() == got.select("rpi", "window_start").distinct().count()
     assert rows_of(got) == rows_of(want.select("rpi", "window_start", "rows", "messages"))
@@ -114,7 +123,7 @@ def test_sliding_load_stream_equals_rule(spark, out):
     src = spark.read.parquet(os.path.join(base, "telemetry.parquet"))
     staged = os.path.join(out, "in")
     stage(src, staged, "telemetry", 3, ["landed_ms"])
-    got = telemetry_streams.stream_sliding_load(spark, staged, os.path.join(out, "job"))
+    got = telemetry_streams.stream_sliding_load(spark, staged, os.path.join(out, "job"), max_files_per_trigger=1)
     want = telemetry_streams.load_aggregate(telemetry_streams.load_windows(src))
     assert got.count() == got.select("rpi", "window_start").distinct().count()
     assert spark_rows(got) == spark_rows(want.select("rpi", "window_start", "readings", "mean_s", "max_vab"))
