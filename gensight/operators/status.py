@@ -86,3 +86,22 @@ def daily_uptime(intervals: DataFrame) -> DataFrame:
     share = days.select("rpi", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"), (hi - lo).alias("_ms"))
     return share.groupBy("rpi", "day").agg(
         (F.sum("_ms") / F.lit(1000.0)).alias("online_seconds"), F.count(F.lit(1)).alias("periods"))
+
+
+def daily_status_changes(status_log: DataFrame) -> DataFrame:
+    """Per device and UTC day: coded statuses, disconnects and state changes.
+
+    A change is a status (0 or 1) that differs from the device's previous coded
+    status in (time, msgid) order, counted on the day of the later one; many
+    changes in a day point at a flapping connection.
+    """
+    from gensight.functions.ids import epoch_day
+
+    rows = status_log.where(F.col("rpi").isNotNull() & F.col("time").isNotNull()
+                            & F.col("status").isin(0, 1)).select("rpi", "msgid", "time", "status")
+    prev = with_neighbour(rows, ["rpi"], ["time", "msgid"], "time", ["status"], direction="previous", name="_p")
+    changed = F.col("_p").isNotNull() & (F.col("_p.status") != F.col("status"))
+    return prev.groupBy("rpi", epoch_day("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("statuses"),
+        F.count(F.when(F.col("status") == 0, F.lit(1))).alias("disconnects"),
+        F.count(F.when(changed, F.lit(1))).alias("changes"))
