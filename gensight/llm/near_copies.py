@@ -10,6 +10,9 @@ only drawn up to the time that fills all slots, which makes the cost of a long
 document close to that of reading it.
 
 Bands of the signature propose candidates; their multisets are then compared in full.
+First every document of a bucket meets the bucket's first one, which already joins large
+groups. Only documents of a bucket that are still in different groups then meet each
+other, in blocks, and are compared in full where their signatures leave it open.
 """
 
 from __future__ import annotations
@@ -29,6 +32,11 @@ SIMILAR = 0.8
 # 25 bands of 5 slots miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
+# Documents of one bucket that a task compares with each other at a time.
+BLOCK = 1000
+# Equal slots from which two signatures may belong to similar documents. At a similarity of
+# 0.8, 100 of the 125 are equal on average, and fewer than 85 once in 4,000 times.
+OPEN_SLOTS = 85
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -151,7 +159,7 @@ def similarity(left: list[str], right: list[str]) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """``(id, bag, bands)``: a hash of the whole multiset, and the band hashes."""
+    """``(id, bag, bands, slots)``: a hash of the whole multiset, band hashes, 16 bits a slot."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
@@ -168,7 +176,129 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({
                     "id": batch["id"].to_numpy()[a:b],
                     "bag": [row.tobytes() if f else None for row, f in zip(bag, full)],
-                    "bands": [row if f else None for row, f in zip(bands, full)]})
+                    "bands": [row if f else None for row, f in zip(bands, full)],
+                    "slots": [row.tobytes() for row in (mix(times.view(np.uint64)) >> np.uint64(48))
+                              .astype(np.uint16)]})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(sketch, f"id {kind}, bag binary, bands array<long>")
+    return docs.mapInPandas(sketch, f"id {kind}, bag binary, bands array<long>, slots binary")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs (a, b)`` with the similarity of their texts."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similar": similarity(
+                batch["text_a"].fillna("").tolist(), batch["text_b"].fillna("").tolist())})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+            .select("a", "b", "text_a", "text_b")
+            .mapInPandas(compare, f"a {kind}, b {kind}, similar double"))
+
+
+def _elements(texts: DataFrame) -> DataFrame:
+    """``(id, elements)``: the multiset as a sorted set, with a 32-bit hash per occurrence."""
+    def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bodies = batch["text"].fillna("").tolist()
+            for a, b in chunks(bodies):
+                text_of, hashed, count = shingles(bodies[a:b])
+                row = np.repeat(np.arange(len(count)), count)
+                nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                with np.errstate(over="ignore"):
+                    single = (mix(hashed[row] + nth.astype(np.uint64) * _STEP) >> np.uint64(32))
+                owner = text_of[row]
+                single = single[np.lexsort((single, owner))].astype(np.uint32)
+                ends = np.cumsum(np.bincount(owner, minlength=b - a))
+                yield pd.DataFrame({"id": batch["id"].to_numpy()[a:b],
+                                    "elements": [v.tobytes() for v in np.split(single, ends[:-1])]})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInPandas(elements, f"id {kind}, elements binary")
+
+
+def _similar(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of the sorted sets ``others`` are similar enough to ``one``."""
+    sizes = np.array([len(o) for o in others])
+    flat = np.concatenate(others)
+    hit = one[np.minimum(np.searchsorted(one, flat), len(one) - 1)] == flat
+    common = np.add.reduceat(hit, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return common >= SIMILAR * (len(one) + sizes - common)
+
+
+def _links_across(rows: DataFrame) -> DataFrame:
+    """Links between similar documents of one bucket that are still in different groups.
+
+    ``rows`` is ``(key, band, id, group, slots, elements)``. Buckets are cut into blocks, and
+    each pair of blocks is a task's work, so no task holds a bucket of any size. Of links that
+    join the same groups in a task, one is returned.
+    """
+    blocks = rows.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(blocks, "key").withColumn(
+        "own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("key", "band", "id", "group", "slots", "elements", "own",
+                         F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def meet(tile: pd.DataFrame) -> pd.DataFrame:
+        ids, own = tile["id"].to_numpy(), tile["own"].to_numpy()
+        names, group, sizes = np.unique(tile["group"], return_inverse=True, return_counts=True)
+        slots = np.frombuffer(b"".join(tile["slots"]), dtype=np.uint16).reshape(len(tile), SLOTS)
+        elements = [np.frombuffer(e, dtype=np.uint32) for e in tile["elements"]]
+        across, band = tile["low"].iat[0] != tile["high"].iat[0], tile["band"].iat[0]
+        links = []
+        # of two documents in different groups, one is outside the largest group
+        for k in np.flatnonzero(group != sizes.argmax()):
+            others = np.flatnonzero((group != group[k]) & (own != own[k] if across else True))
+            same = slots[others] == slots[k]
+            close = same.sum(axis=1) >= OPEN_SLOTS
+            # the first band that both share is the one that compares them
+            first = same[close].reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == band
+            others = others[close][first]
+            if len(others):
+                for other in others[_similar(elements[k], [elements[o] for o in others])]:
+                    if group[other] != group[k]:
+                        links.append((ids[k], ids[other]))
+                        group[group == group[other]] = group[k]
+        return pd.DataFrame(links, columns=["a", "b"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return dealt.groupBy("key", "low", "high").applyInPandas(meet, f"a {kind}, b {kind}")
+
+
+def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``(<id_column>, keep_id, group_size)``.
+
+    Documents of similarity 0.8 or more are linked; a group is all that links reach, and
+    ``keep_id`` its smallest id. Words are lower-cased and split at white space. Null texts
+    and texts without words are in no group but their own. Ids must be unique; other columns
+    are ignored.
+    """
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    sketches = written(_sketch(texts))
+    # documents with the same multiset are one from here on
+    bags = written(sketches.where("bag is not null").groupBy("bag").agg(
+        F.min(F.struct("id", "bands", "slots")).alias("first")).select("bag", "first.*"))
+    keyed = written(bags.select("id", F.posexplode("bands").alias("band", "key")))
+    leaders = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    keyed = written(keyed.join(leaders.select("key", "a"), "key"))
+    first = keyed.where("id > a").select("a", F.col("id").alias("b")).distinct()
+    links = written(_compared(first, texts).where(F.col("similar") >= SIMILAR).select("a", "b"))
+    groups = written(components(links)).withColumnsRenamed({"node": "id", "component": "group"})
+
+    grouped = keyed.join(groups, "id", "left").select(
+        "key", "band", "id", F.coalesce("group", "id").alias("group"))
+    mixed = (grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").select("key"))
+    left = written(grouped.join(mixed, "key"))
+    parts = _elements(texts.join(left.select("id").distinct(), "id", "left_semi"))
+    left = left.join(bags.select("id", "slots").join(parts, "id"), "id")
+    final = components(links.union(_links_across(left))).withColumnsRenamed({"node": "id", "component": "keep_id"})
+
+    of_bag = written(bags.join(final, "id", "left").select("bag", F.coalesce("keep_id", "id").alias("keep_id")))
+    members = written(sketches.select("id", "bag").join(of_bag, "bag", "left").select(
+        "id", F.coalesce("keep_id", "id").alias("keep_id")))
+    sizes = members.groupBy("keep_id").agg(F.count("*").alias("group_size"))
+    return members.join(sizes, "keep_id").select(F.col("id").alias(id_column), "keep_id", "group_size")

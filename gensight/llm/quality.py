@@ -103,18 +103,20 @@ def score_texts(model: ChainCrf, texts: list[str]) -> np.ndarray:
     return np.clip(out, 0, 1)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "quality",
-          max_rows: int = 4000, max_chars: int = 100_000) -> ChainCrf:
-    """Fit the line model on at most ``max_rows`` labelled documents.
+def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
+          label: str = "quality", max_rows: int = 4000, max_chars: int = 100_000) -> ChainCrf:
+    """Fit the line model on the texts of at most ``max_rows`` labelled documents.
 
-    Rows are taken in an order that a hash of their text sets; rows without text
-    or label and texts over ``max_chars`` are not learned from. Without any usable
-    row the model scores every line 0.5.
+    A hash of the id sets which rows of ``labels`` those are. Null labels, null texts and
+    texts over ``max_chars`` are not learned from. Without any usable row the model scores
+    every text 0.5.
     """
-    rows = (labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-            .where(F.col("text").isNotNull() & F.col("label").isNotNull()
-                   & (F.length("text") <= max_chars))
-            .orderBy(F.xxhash64("text"), "text", "label").limit(max_rows).toPandas())
+    sample = (labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
+              .where("id is not null and label is not null")
+              .orderBy(F.xxhash64("id"), "id", "label").limit(max_rows))
+    rows = (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+            .where(F.length("text") <= max_chars)
+            .join(F.broadcast(sample), "id").toPandas().sort_values(["id", "label"]))
     if rows.empty:
         width = line_features([""])[0].shape[1]
         return ChainCrf(np.zeros((width, 2)), np.zeros((2, 2)))
