@@ -90,7 +90,7 @@ def _encode(keys: DataFrame, own: int, other: int) -> Filter:
         return pd.Series(list(blank.places(batch.to_numpy())))
 
     # the bitmap functions count places from 1
-    place = F.explode(places("key")) + 1
+    place = F.explode(F.transform(places("key"), lambda n: n + 1))
     blocks = (keys.select(place.alias("place"))
               .groupBy(F.bitmap_bucket_number("place").alias("block"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
