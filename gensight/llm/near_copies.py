@@ -142,22 +142,6 @@ def _bands(times: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def similarity(left: list[str], right: list[str]) -> np.ndarray:
-    """Weighted Jaccard similarity of each pair of texts; 0 where neither has a word."""
-    out = np.zeros(len(left))
-    sizes = [a + b for a, b in zip(left, right)]
-    for a, b in chunks(sizes):
-        n = b - a
-        pair, hashed, count = shingles([*left[a:b], *right[a:b]])
-        total = np.bincount(pair % n, weights=count, minlength=n)
-        order = np.lexsort((hashed, pair % n))
-        pair, hashed, count = (pair % n)[order], hashed[order], count[order]
-        both = np.flatnonzero((pair[1:] == pair[:-1]) & (hashed[1:] == hashed[:-1]))
-        common = np.bincount(pair[both], weights=np.minimum(count[both], count[both + 1]), minlength=n)
-        out[a:b] = common / np.maximum(total - common, 1)
-    return out
-
-
 def _sketch(docs: DataFrame) -> DataFrame:
     """``(id, bag, bands, slots)``: a hash of the whole multiset, band hashes, 16 bits a slot."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,20 +168,6 @@ def _sketch(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(sketch, f"id {kind}, bag binary, bands array<long>, slots binary")
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs (a, b)`` with the similarity of their texts."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similar": similarity(
-                batch["text_a"].fillna("").tolist(), batch["text_b"].fillna("").tolist())})
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInPandas(compare, f"a {kind}, b {kind}, similar double"))
-
-
 def _elements(texts: DataFrame) -> DataFrame:
     """``(id, elements)``: the multiset as a sorted set, with a 32-bit hash per occurrence."""
     def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -228,6 +198,19 @@ def _similar(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return common >= SIMILAR * (len(one) + sizes - common)
 
 
+def _similar_pairs(pairs: DataFrame, elements: DataFrame) -> DataFrame:
+    """Those of ``pairs (a, b)`` whose documents are similar."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [[np.frombuffer(e, dtype=np.uint32) for e in batch[c]] for c in ("one", "other")]
+            yield batch.loc[[bool(_similar(a, [b])[0]) for a, b in zip(*sets)], ["a", "b"]]
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    return (pairs.join(elements.select(F.col("id").alias("a"), F.col("elements").alias("one")), "a")
+            .join(elements.select(F.col("id").alias("b"), F.col("elements").alias("other")), "b")
+            .select("a", "b", "one", "other").mapInPandas(compare, f"a {kind}, b {kind}"))
+
+
 def _links_across(rows: DataFrame) -> DataFrame:
     """Links between similar documents of one bucket that are still in different groups.
 
@@ -285,16 +268,16 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     leaders = keyed.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     keyed = written(keyed.join(leaders.select("key", "a"), "key"))
     first = keyed.where("id > a").select("a", F.col("id").alias("b")).distinct()
-    links = written(_compared(first, texts).where(F.col("similar") >= SIMILAR).select("a", "b"))
+    # texts are only sent for documents that share a bucket, and only once
+    elements = written(_elements(texts.join(keyed.select("id").distinct(), "id", "left_semi")))
+    links = written(_similar_pairs(first, elements))
     groups = written(components(links)).withColumnsRenamed({"node": "id", "component": "group"})
 
     grouped = keyed.join(groups, "id", "left").select(
         "key", "band", "id", F.coalesce("group", "id").alias("group"))
     mixed = (grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low < high").select("key"))
-    left = written(grouped.join(mixed, "key"))
-    parts = _elements(texts.join(left.select("id").distinct(), "id", "left_semi"))
-    left = left.join(bags.select("id", "slots").join(parts, "id"), "id")
+    left = grouped.join(mixed, "key").join(bags.select("id", "slots"), "id").join(elements, "id")
     final = components(links.union(_links_across(left))).withColumnsRenamed({"node": "id", "component": "keep_id"})
 
     of_bag = written(bags.join(final, "id", "left").select("bag", F.coalesce("keep_id", "id").alias("keep_id")))
