@@ -13,22 +13,33 @@ def _c(x: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` is exactly one JSON object (surrounding white space allowed).
 
-    Spark's variant parser checks the syntax; the anchors reject arrays, scalars
-    and trailing text after the object.
+    Names may repeat within the object, as JSON allows.
     """
     t = _c(text)
-    return F.coalesce(
-        t.rlike(r"^\s*\{") & t.rlike(r"\}\s*$") & F.try_parse_json(t).isNotNull(),
-        F.lit(False),
-    )
+    return is_json_value(t) & F.coalesce(t.rlike(r"^\s*\{"), F.lit(False))
+
+
+def is_json_value(text: Column | str) -> Column:
+    """True when ``text`` is exactly one JSON value of any kind and length.
+
+    The text is set between the marks of a wrapping object, whose names are then
+    listed: text that is broken, or goes on after its value, changes that list.
+    """
+    names = F.json_object_keys(F.concat(F.lit('{"value":'), _c(text), F.lit(',"after the value":0}')))
+    return F.coalesce(names == F.array(F.lit("value"), F.lit("after the value")), F.lit(False))
 
 
 def has_string_field(text: Column | str, field: str) -> Column:
-    """True when the JSON object ``text`` has ``field`` as a non-empty JSON string."""
+    """True when the JSON object ``text`` has ``field`` as a non-empty JSON string.
+
+    In an object with repeated names, a number counts as a string here.
+    """
     v = F.try_parse_json(_c(text))
     sub = F.try_variant_get(v, f"$.{field}", "variant")
     s = F.try_variant_get(v, f"$.{field}", "string")
-    return F.coalesce((F.schema_of_variant(sub) == F.lit("STRING")) & (F.length(s) > 0), F.lit(False))
+    strict = (F.schema_of_variant(sub) == F.lit("STRING")) & (F.length(s) > 0)
+    return F.coalesce(F.when(v.isNull(), F.length(F.get_json_object(_c(text), f"$.{field}")) > 0)
+                      .otherwise(strict), F.lit(False))
 
 
 def row_json(df: DataFrame, cols: list[str] | None = None) -> Column:

@@ -12,9 +12,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def decimal_value(text: Column | str) -> Column:
-    """``text`` trimmed of spaces and read as a double; null when not a number."""
+    """``text`` trimmed of spaces and read as a double; null when not a number, or too
+    large for a double."""
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    value = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def whole_number(value: Column) -> Column:
@@ -22,21 +24,7 @@ def whole_number(value: Column) -> Column:
     return value.try_cast("bigint")
 
 
-def float32_round(value: Column) -> Column:
-    """The nearest 32-bit float, as a double (the old float arithmetic)."""
-    return value.cast("float").cast("double")
-
-
 def first_reading(data: Column | str, sensor: str) -> Column:
-    """Text of the first reading with id ``sensor`` in ``data``; null if absent.
-
-    Present-but-null differs from absent: use ``has_reading`` to tell them apart.
-    """
+    """Text of the first reading with id ``sensor`` in ``data``; null if absent."""
     arr = F.col(data) if isinstance(data, str) else data
     return F.get(F.filter(arr, lambda r: r["id"] == F.lit(sensor)), 0)["v"]
-
-
-def has_reading(data: Column | str, sensor: str) -> Column:
-    """True when ``data`` holds a reading with id ``sensor`` (null data: false)."""
-    arr = F.col(data) if isinstance(data, str) else data
-    return F.coalesce(F.exists(arr, lambda r: r["id"] == F.lit(sensor)), F.lit(False))

@@ -6,8 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from gensight.operators.joins import bounded_broadcast
 from gensight.operators.reports import holidays_by_day
 
 CITY_COLUMNS = ["id", "amcahrtid", "name", "name_eng", "type", "type_eng"]
@@ -30,8 +28,8 @@ def date_list(spark: SparkSession, start: str = DATE_LIST_START, n: int = DATE_L
 
 def calendar(days: DataFrame, holiday_days: DataFrame, month_seasons: DataFrame) -> DataFrame:
     """Calendar rows for ``days`` (column ``date``) with ISO week, holidays and season."""
-    hol = bounded_broadcast(holidays_by_day(holiday_days).withColumnRenamed("day", "_hd"))
-    sea = bounded_broadcast(month_seasons.select(F.col("month").cast("int").alias("_m"), "season"))
+    hol = holidays_by_day(holiday_days).withColumnRenamed("day", "_hd")
+    sea = month_seasons.select(F.col("month").cast("int").alias("_m"), "season")
     d = (days.join(hol, F.col("date") == F.col("_hd"), "left")
          .join(sea, F.month("date") == F.col("_m"), "left"))
     m = F.month("date")

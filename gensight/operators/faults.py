@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gensight.functions.ids import stable_id
-from gensight.operators.joins import bounded_broadcast
 from gensight.operators.sequences import label_islands, with_neighbour
 
 FAULT_COLUMNS = ["id", "msgid", "pos", "sensor", "value", "user_id", "generator_id",
@@ -20,7 +19,7 @@ FAULT_COLUMNS = ["id", "msgid", "pos", "sensor", "value", "user_id", "generator_
 
 def out_of_range(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Readings (from ``explode_readings``) outside their sensor's limits, with lo/hi."""
-    lim = bounded_broadcast(limits.select(F.col("sensor").alias("_ls"), "lo", "hi"))
+    lim = limits.select(F.col("sensor").alias("_ls"), "lo", "hi")
     j = readings.where(F.col("value").isNotNull()).join(lim, F.col("sensor") == F.col("_ls"))
     bad = (F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))) | (
         F.col("hi").isNotNull() & (F.col("value") > F.col("hi")))
@@ -30,7 +29,7 @@ def out_of_range(readings: DataFrame, limits: DataFrame) -> DataFrame:
 def detect_faults(readings: DataFrame, limits: DataFrame, owners_by_device: DataFrame) -> DataFrame:
     """One row per faulty reading, with its device and the device's owner."""
     faults = out_of_range(readings, limits)
-    own = bounded_broadcast(owners_by_device.select(F.col("rpi").alias("_orpi"), F.col("userid").alias("user_id")))
+    own = owners_by_device.select(F.col("rpi").alias("_orpi"), F.col("userid").alias("user_id"))
     j = faults.join(own, F.col("rpi") == F.col("_orpi"), "left")
     return j.select(
         stable_id("msgid", "pos").alias("id"), "msgid", "pos", "sensor", "value", "user_id",
@@ -40,7 +39,7 @@ def detect_faults(readings: DataFrame, limits: DataFrame, owners_by_device: Data
 
 def fault_counts_by_city(faults: DataFrame, devices: DataFrame) -> DataFrame:
     """Faults per (city, sensor) with affected devices and messages; null city is a group."""
-    city = bounded_broadcast(devices.select(F.col("rpi").alias("_crpi"), "city"))
+    city = devices.select(F.col("rpi").alias("_crpi"), "city")
     j = faults.join(city, F.col("generator_id") == F.col("_crpi"), "left")
     return j.groupBy("city", "sensor").agg(
         F.count(F.lit(1)).alias("faults"),
@@ -71,12 +70,12 @@ def fault_rate_by_model(readings: DataFrame, limits: DataFrame, devices: DataFra
     model class and rated size come from each device's current genset record
     (null when unknown, as their own group).
     """
-    lim = bounded_broadcast(limits.select(F.col("sensor").alias("_ls"), "lo", "hi"))
+    lim = limits.select(F.col("sensor").alias("_ls"), "lo", "hi")
     judged = readings.where(F.col("value").isNotNull()).join(lim, F.col("sensor") == F.col("_ls"))
     bad = (F.col("lo").isNotNull() & (F.col("value") < F.col("lo"))) | (
         F.col("hi").isNotNull() & (F.col("value") > F.col("hi")))
-    cls = bounded_broadcast(devices.select(F.col("rpi").alias("_r"), F.col("type").alias("_gt"),
-                                           F.col("size").alias("_gs")))
+    cls = (devices.select(F.col("rpi").alias("_r"), F.col("type").alias("_gt"),
+                          F.col("size").alias("_gs")))
     j = (judged.select("rpi", "sensor", bad.alias("_bad"))
          .join(cls, F.col("rpi") == F.col("_r"), "left")
          .select("rpi", "sensor", "_bad", F.col("_gt").alias("type"), F.col("_gs").alias("size")))

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gensight.functions.ids import epoch_day, stable_id
-from gensight.operators.joins import bounded_broadcast
 from gensight.operators.ranking import rank_desc
 from gensight.settings import checkpoint_dir
 
@@ -128,8 +127,8 @@ def daily_active_hours(runs: DataFrame, holiday_days: DataFrame, month_seasons:
     per_day = r.groupBy("day").agg(
         F.count(F.lit(1)).alias("runs"), F.countDistinct("rpi").alias("devices"),
         F.sum("duration").alias("hours"))
-    hol = bounded_broadcast(holidays_by_day(holiday_days))
-    sea = bounded_broadcast(month_seasons.select(F.col("month").cast("int").alias("_m"), "season"))
+    hol = holidays_by_day(holiday_days)
+    sea = month_seasons.select(F.col("month").cast("int").alias("_m"), "season")
     out = (per_day.join(hol, "day", "left")
            .join(sea, F.month("day") == F.col("_m"), "left"))
     return out.select("day", "runs", "devices", "hours", "holiday", "season",
@@ -140,7 +139,7 @@ def city_daily_active(runs: DataFrame, devices: DataFrame) -> DataFrame:
     """Run count, devices and active seconds per (city, UTC day)."""
     r = usable_runs(runs).withColumn("day", epoch_day("time"))
     city = devices.where(F.col("city").isNotNull()).select(F.col("rpi").alias("_r"), "city")
-    j = r.join(bounded_broadcast(city), F.col("rpi") == F.col("_r"))
+    j = r.join(city, F.col("rpi") == F.col("_r"))
     return j.groupBy("city", "day").agg(
         F.count(F.lit(1)).alias("runs"), F.countDistinct("rpi").alias("devices"),
         F.floor(F.sum("active_ms") / F.lit(1000)).cast("bigint").alias("active_seconds"))

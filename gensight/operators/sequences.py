@@ -13,12 +13,9 @@ key's sequence into time buckets:
 
 The big side is shuffled once, on ``(key, bucket)``; the summary is tiny.
 
-A time bucket can itself be hot (a burst of one device). Before bucketing by
-time, the largest ``(key, bucket)`` group is measured with a partial
-aggregation; when it exceeds ``max_bucket_rows``, the buckets are instead the
-partitions of a range repartitioning on ``(key, order)``, which Spark's
-sampling range partitioner balances and which keep each key's sequence
-contiguous across consecutive buckets, so the same two-level steps apply.
+Buckets are minutes of event time, at every size: the bucket follows from the row
+itself, so all branches of a plan agree on it, and a device's summary is bounded
+by the time that it has been running.
 """
 
 from __future__ import annotations
@@ -26,31 +23,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket width for splitting per-key sequences (1 hour of event time).
-DEFAULT_BUCKET_MS = 3_600_000
-# Largest (key, time bucket) group handled by the time buckets.
-DEFAULT_MAX_BUCKET_ROWS = 4_000_000
+# Bucket width for splitting per-key sequences (1 minute of event time).
+DEFAULT_BUCKET_MS = 60_000
 
 
-def _bucketed(df: DataFrame, time_col: str, bucket_ms: int, key: list[str] | None = None,
-              order: list[str] | None = None, max_bucket_rows: int | None = None) -> DataFrame:
-    timed = df.withColumn("_b", F.floor(F.col(time_col) / F.lit(bucket_ms)))
-    if max_bucket_rows is None or key is None:
-        return timed
-    largest = timed.groupBy(*key, "_b").count().agg(F.max("count").alias("m")).collect()[0]["m"]
-    if largest is None or largest <= max_bucket_rows:
-        return timed
-    parts = max(df.sparkSession.sparkContext.defaultParallelism,
-                int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = df.repartitionByRange(parts, *[F.col(c) for c in key + order])
-    return ranged.withColumn("_b", F.spark_partition_id().cast("bigint"))
+def _bucketed(df: DataFrame, time_col: str, bucket_ms: int) -> DataFrame:
+    return df.withColumn("_b", F.floor(F.col(time_col) / F.lit(bucket_ms)))
 
 
 def with_neighbour(df: DataFrame, key: list[str], order: list[str], time_col: str,
                    carry: list[str], direction: str = "previous",
                    bucket_ms: int = DEFAULT_BUCKET_MS, name: str = "_nb",
-                   keep_bucket: bool = False,
-                   max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                   keep_bucket: bool = False) -> DataFrame:
     """Adds struct column ``name`` holding ``carry`` of the previous (or next) row.
 
     The sequence of each ``key`` is ordered by ``order``, whose first column is
@@ -61,7 +45,7 @@ def with_neighbour(df: DataFrame, key: list[str], order: list[str], time_col: st
     """
     if direction not in ("previous", "next"):
         raise ValueError(direction)
-    d = _bucketed(df, time_col, bucket_ms, key, order, max_bucket_rows)
+    d = _bucketed(df, time_col, bucket_ms)
     packed = F.struct(*[F.col(c).alias(c) for c in carry])
     okey = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*key, "_b").orderBy(*[F.col(c) for c in order])

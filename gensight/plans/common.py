@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gensight import settings
 from gensight.operators import masters, runs, status
 from gensight.operators.latest import latest_telemetry
+from gensight.schemas import RUN_BEGIN, RUN_END
 from gensight.sources.feed import with_text
 from gensight.sources.keyed import KeyedTable
 from gensight.sources.tables import read_feed, read_table
@@ -15,22 +16,26 @@ from gensight.sources.tables import read_feed, read_table
 
 # Column sets that jobs resolve the current message table over.
 RUN_COLUMNS = ["sessionid", "rpi", "time", "data"]
+RUN_SENSORS = [RUN_BEGIN, RUN_END]
 READING_COLUMNS = ["sessionid", "rpi", "type", "time", "data"]
 
 
 def messages(spark: SparkSession, base: str, columns: list[str] | None = None,
-             resolved: bool = False) -> DataFrame:
+             resolved: bool = False, sensors: list[str] | None = None) -> DataFrame:
     """Current message table: one row per msgid, the latest landed write.
 
     ``columns`` limits the table to what the job uses, so the scan reads only
     those columns (``data`` is most of the bytes). Writes of one msgid tied on
     landed_ms are told apart by a hash of the same columns: tied writes that
     differ only in other columns give the job the same answer either way.
-    ``resolved=True`` reads a compacted table as it is.
+    ``resolved=True`` reads a compacted table as it is. ``sensors`` keeps only their
+    readings in ``data``, before any row is sent anywhere.
     """
     table = read_table(spark, base, "telemetry")
     if columns is not None:
         table = table.select(*dict.fromkeys(["msgid", *columns, "landed_ms"]))
+    if sensors is not None:
+        table = table.withColumn("data", F.filter("data", lambda r: r["id"].isin(*sensors)))
     # a compacted table (see compact_telemetry) already holds one row per msgid
     return table if resolved else latest_telemetry(table)
 
@@ -42,7 +47,7 @@ def devices(spark: SparkSession, base: str) -> DataFrame:
 
 def finished_runs(spark: SparkSession, base: str) -> DataFrame:
     """All finished runs with ``active_ms`` (all history)."""
-    return runs.finished_runs(messages(spark, base, RUN_COLUMNS))
+    return runs.finished_runs(messages(spark, base, RUN_COLUMNS, sensors=RUN_SENSORS))
 
 
 def feed_text(spark: SparkSession, base: str, *topics: str) -> DataFrame:
@@ -59,11 +64,21 @@ def status_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keyed_write(spark: SparkSession, out: str, table: str, rows: DataFrame, key: list[str],
-                order: list[str] | None = None) -> DataFrame:
-    """Upsert ``rows`` into the keyed table ``out/tables/<table>`` and return its content."""
-    kt = KeyedTable(spark, f"{out}/tables/{table}", key, order or [])
-    kt.upsert(rows)
-    return kt.read()
+                scope: Column | None = None, complete: bool = True) -> DataFrame:
+    """Upsert ``rows`` into the keyed table ``out/tables/<table>`` and return them.
+
+    ``rows`` is everything that belongs into the table, or into the part of it that
+    ``scope`` selects, such as one period: keys of that part which are not in ``rows``
+    are deleted from the table. With ``complete=False`` nothing is deleted.
+    """
+    kt = KeyedTable(spark, f"{out}/tables/{table}", key, [])
+    seq = kt.upsert(rows)
+    written = kt.batch(seq)
+    if complete and seq:
+        earlier = kt.read() if scope is None else kt.read().where(scope)
+        gone = earlier.join(written.select(*key), key, "left_anti")
+        kt.upsert(gone.withColumn("gone", F.lit(True)), deleted="gone")
+    return written
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from gensight.operators import features as feat
 from gensight.operators import quality, readings
 from gensight.operators import runs as run_ops
-from gensight.plans.common import READING_COLUMNS, RUN_COLUMNS, job_dir, keyed_write, messages
-from gensight.sources.keyed import KeyedTable, compact, current_version
+from gensight.plans.common import (READING_COLUMNS, RUN_COLUMNS, RUN_SENSORS, job_dir, keyed_write,
+                                   messages)
+from gensight.schemas import ELECTRICAL_SENSORS, SHAFT, WATER_TEMPERATURE
+from gensight.sources.keyed import compact, current_version
 from gensight.sources.tables import read_table
 from gensight.sources.topics import Topic, as_records
 
+FEATURE_SENSORS = [WATER_TEMPERATURE, SHAFT]
+
 
 def latest_telemetry(spark: SparkSession, base: str) -> DataFrame:
     """The landed message table resolved to one current row per msgid."""
@@ -35,12 +39,12 @@ def explode_readings(spark: SparkSession, base: str) -> DataFrame:
 def pivot_readings(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Wide electrical row per message, upserted into the ``ml`` table keyed on id."""
     out = job_dir(spark, "pivot_readings", out)
-    return keyed_write(spark, out, "ml", readings.pivot_readings(messages(spark, base, ["data"])), ["id"])
+    return keyed_write(spark, out, "ml", readings.pivot_readings(messages(spark, base, ["data"], sensors=ELECTRICAL_SENSORS)), ["id"])
 
 
 def run_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Begin/end instants of every operation message (inspection output)."""
-    return readings.run_pairs(messages(spark, base, RUN_COLUMNS))
+    return readings.run_pairs(messages(spark, base, RUN_COLUMNS, sensors=RUN_SENSORS))
 
 
 def run_durations(spark: SparkSession, base: str, out: str | None = None,
@@ -57,22 +61,21 @@ def run_durations(spark: SparkSession, base: str, out: str | None = None,
     then one scan with the look-back pushed into it and no exchange.
     """
     out = job_dir(spark, "run_durations", out)
-    rows = run_ops.run_durations(messages(spark, base, RUN_COLUMNS, resolved), as_of_ms, lookback_ms)
-    table = KeyedTable(spark, f"{out}/tables/analyticoperation", ["id"], [])
-    seq = table.upsert(rows)
-    written = spark.read.parquet(f"{table.path}/seq={seq:012d}").drop("_deleted")
+    rows = run_ops.run_durations(messages(spark, base, RUN_COLUMNS, resolved, RUN_SENSORS), as_of_ms, lookback_ms)
+    # a look-back covers only a part of the runs, so the others stay in the table
+    written = keyed_write(spark, out, "analyticoperation", rows, ["id"], complete=lookback_ms is None)
     Topic(topic, out, topic_format, topic_options).publish(as_records(written, "id", run_ops.RUN_COLUMNS))
-    return table.read().select(*run_ops.RUN_COLUMNS)
+    return written.select(*run_ops.RUN_COLUMNS)
 
 
 def run_durations_float32(spark: SparkSession, base: str) -> DataFrame:
     """Durations computed with the old 32-bit float arithmetic (all history)."""
-    return run_ops.run_durations_float32(messages(spark, base, RUN_COLUMNS))
+    return run_ops.run_durations_float32(messages(spark, base, RUN_COLUMNS, sensors=RUN_SENSORS))
 
 
 def open_runs(spark: SparkSession, base: str) -> DataFrame:
     """Runs without a stop message."""
-    return quality.open_runs(messages(spark, base, ["sessionid", "time", "data"]))
+    return quality.open_runs(messages(spark, base, ["sessionid", "time", "data"], sensors=RUN_SENSORS))
 
 
 def session_completeness(spark: SparkSession, base: str) -> DataFrame:
@@ -83,18 +86,18 @@ def session_completeness(spark: SparkSession, base: str) -> DataFrame:
 def session_features(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Per run features, upserted into the feature table keyed on id."""
     out = job_dir(spark, "session_features", out)
-    rows = feat.session_features(messages(spark, base, ["sessionid", "time", "data"]))
+    rows = feat.session_features(messages(spark, base, ["sessionid", "time", "data"], sensors=FEATURE_SENSORS))
     return keyed_write(spark, out, "feature", rows, ["id"]).select(*feat.FEATURE_COLUMNS)
 
 
 def ramp_up_by_device(spark: SparkSession, base: str) -> DataFrame:
     """Per device: runs, runs reaching 95% of nominal shaft speed, mean and longest ramp-up."""
-    return feat.ramp_up_by_device(feat.session_features(messages(spark, base, ["sessionid", "time", "data"])))
+    return feat.ramp_up_by_device(feat.session_features(messages(spark, base, ["sessionid", "time", "data"], sensors=FEATURE_SENSORS)))
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Six-reading electrical feature vectors for prediction."""
-    return feat.feature_vectors(readings.pivot_readings(messages(spark, base, ["data"])))
+    return feat.feature_vectors(readings.pivot_readings(messages(spark, base, ["data"], sensors=ELECTRICAL_SENSORS)))
 
 
 def predict_from_features(spark: SparkSession, base: str, train_share: float = 0.8) -> DataFrame:
@@ -102,7 +105,7 @@ def predict_from_features(spark: SparkSession, base: str, train_share: float = 0
     trained on the earlier messages; all messages are scored."""
     from gensight.operators import prediction
 
-    cur = messages(spark, base, ["rpi", "time", "data"])
+    cur = messages(spark, base, ["rpi", "time", "data"], sensors=ELECTRICAL_SENSORS)
     vectors = feat.feature_vectors(readings.pivot_readings(cur)).join(
         cur.select(F.col("msgid").alias("id"), "rpi", "time").where(F.col("time").isNotNull()), "id")
     labelled = prediction.fault_labels(vectors, read_table(spark, base, "sensor_limits"))
@@ -111,4 +114,4 @@ def predict_from_features(spark: SparkSession, base: str, train_share: float = 0
 
 def phase_imbalance(spark: SparkSession, base: str) -> DataFrame:
     """Phase-current imbalance of every electrical message."""
-    return feat.phase_imbalance(messages(spark, base, ["rpi", "time", "data"]))
+    return feat.phase_imbalance(messages(spark, base, ["rpi", "time", "data"], sensors=ELECTRICAL_SENSORS))

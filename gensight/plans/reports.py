@@ -6,9 +6,10 @@ import uuid
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gensight.functions.ids import stable_id
 from gensight.operators import reports as rep
 from gensight.plans import common
 from gensight.sources.marks import MarkLog, new_mark, rows_after
@@ -28,12 +29,18 @@ def _user_rows(spark, base, start_ms, stop_ms, ranked: bool = True) -> DataFrame
                            start_ms, stop_ms, ranked)
 
 
+def _of_period(kind: str, entity: str, start_ms: int, stop_ms: int) -> Column:
+    """Whether a report row is of this period: its id is made from the period."""
+    return F.col("id") == stable_id(F.lit(kind), entity, F.lit(start_ms), F.lit(stop_ms))
+
+
 def user_report(spark: SparkSession, base: str, out: str | None = None,
                 start_ms: int = DEFAULT_START_MS, stop_ms: int = DEFAULT_STOP_MS) -> DataFrame:
     """Per owner: active time, disconnects and rank; upserted into the owner report table."""
     out = common.job_dir(spark, "user_report", out)
     rows = _user_rows(spark, base, start_ms, stop_ms)
-    return common.keyed_write(spark, out, "analyticuser", rows, ["id"]).select(*rep.USER_REPORT_COLUMNS)
+    return common.keyed_write(spark, out, "analyticuser", rows, ["id"],
+                              scope=_of_period("user", "user_id", start_ms, stop_ms)).select(*rep.USER_REPORT_COLUMNS)
 
 
 def city_report(spark: SparkSession, base: str, out: str | None = None,
@@ -41,7 +48,8 @@ def city_report(spark: SparkSession, base: str, out: str | None = None,
     """Per city: owners, active time and most active owner; upserted into the city report table."""
     out = common.job_dir(spark, "city_report", out)
     rows = rep.city_report(common.finished_runs(spark, base), common.devices(spark, base), start_ms, stop_ms)
-    return common.keyed_write(spark, out, "analyticcity", rows, ["id"]).select(*rep.CITY_REPORT_COLUMNS)
+    return common.keyed_write(spark, out, "analyticcity", rows, ["id"],
+                              scope=_of_period("city", "city_id", start_ms, stop_ms)).select(*rep.CITY_REPORT_COLUMNS)
 
 
 def fleet_report(spark: SparkSession, base: str, out: str | None = None,
@@ -49,7 +57,7 @@ def fleet_report(spark: SparkSession, base: str, out: str | None = None,
     """One fleet-wide row per period; upserted into the fleet report table."""
     out = common.job_dir(spark, "fleet_report", out)
     rows = rep.fleet_report(_user_rows(spark, base, start_ms, stop_ms, ranked=False), start_ms, stop_ms)
-    return common.keyed_write(spark, out, "analyticadmin", rows, ["id"]).select(*rep.FLEET_REPORT_COLUMNS)
+    return common.keyed_write(spark, out, "analyticadmin", rows, ["id"], complete=False).select(*rep.FLEET_REPORT_COLUMNS)
 
 
 def export_new_reports(spark: SparkSession, base: str, out: str | None = None,

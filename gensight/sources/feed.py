@@ -23,10 +23,6 @@ def with_text(feed: DataFrame) -> DataFrame:
         "value_text", F.col("value").cast("string"))
 
 
-def of_topics(feed: DataFrame, *topics: str) -> DataFrame:
-    return feed.where(F.col("topic").isin(*topics))
-
-
 def decode(text_col: str, schema: T.StructType) -> F.Column:
     """Parse JSON text against ``schema``: unknown fields are ignored, names are
     case-sensitive, a number or boolean read as text keeps its literal text, and a

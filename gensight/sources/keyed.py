@@ -63,6 +63,10 @@ class KeyedTable:
         rows.write.mode("append").parquet(f"{self.path}/{SEQ}={n:012d}")
         return n
 
+    def batch(self, seq: int) -> DataFrame:
+        """The rows that batch ``seq`` wrote."""
+        return self.spark.read.parquet(f"{self.path}/{SEQ}={seq:012d}").where(~F.col(DELETED)).drop(DELETED)
+
     def upsert_increment(self, rows: DataFrame, epoch: int, deleted: str | None = None,
                          compact_every: int | None = COMPACT_EVERY) -> None:
         """Upsert one stream increment and compact every ``compact_every`` epochs.

@@ -13,7 +13,6 @@ from gensight.operators import features as feat
 from gensight.operators import masters
 from gensight.operators.latest import latest_telemetry
 from gensight.operators.runs import RUN_COLUMNS, finished_runs
-from gensight.operators.joins import bounded_broadcast
 from gensight.plans.common import job_dir
 from gensight.schemas import TELEMETRY
 from gensight.sources.keyed import KeyedTable
@@ -226,7 +225,7 @@ def alerts(writes: DataFrame, limits: DataFrame, owners_by_device: DataFrame) ->
 def fault_alerts_writer(spark: SparkSession, base: str, out: str, topic: str = "faultAlerts",
                         topic_format: str = "parquet", topic_options: dict | None = None):
     """Unstarted writer publishing alerts keyed on msgid."""
-    owners = bounded_broadcast(masters.device_owners(read_table(spark, base, "gensets")).select("rpi", "userid"))
+    owners = masters.device_owners(read_table(spark, base, "gensets")).select("rpi", "userid")
     rows = alerts(telemetry_stream(spark, base), read_table(spark, base, "sensor_limits"), owners)
     t = Topic(topic, out, topic_format, topic_options)
     records = rows.select(F.col("msgid").alias("key"), row_json(rows).alias("value"))
