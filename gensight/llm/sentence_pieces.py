@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gensight.llm.batches import code_points
+
 BLANK = "▁"
 
 
@@ -57,9 +59,9 @@ class Normalizer:
 
     def _mapped(self, text: str) -> tuple[str, np.ndarray]:
         """Text after the character map, and the source byte of each of its characters."""
-        widths = np.array([0]) if not text else np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+        points = code_points(text)
         sources = np.concatenate([[0], np.cumsum(
-            1 + (widths > 0x7F) + (widths > 0x7FF) + (widths > 0xFFFF))]) if text else np.zeros(1, int)
+            1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))]).astype(np.int64)
         if not self.start:
             return text, sources
         out, places, at = [], [], 0
@@ -77,22 +79,22 @@ class Normalizer:
         """Normalised text with blanks marked, and the source byte of each byte and of the end."""
         text, sources = self._mapped(text)
         if self.squeeze:
-            points = np.array([c == " " for c in text] + [True])
-            keep = ~points
-            keep[1:] |= ~points[:-1]
+            blank = np.append(code_points(text) == 32, True)
+            keep = ~blank
+            keep[1:] |= ~blank[:-1]
             keep[-1] = True
             body = text.rstrip(" ")
             keep[len(body):-1] = False
             if len(body) < len(text):
                 sources = sources.copy()
                 sources[-1] = sources[len(body)]
-            text = "".join(c for c, k in zip(text, keep) if k)
+            text = code_points(text)[keep[:-1]].tobytes().decode("utf-32-le")
             sources = sources[keep]
         if not text:
             return "", sources[-1:]
         if self.prefix:
             text, sources = " " + text, np.concatenate([sources[:1], sources])
-        points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+        points = code_points(text)
         widths = 1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF) + 2 * (points == 32)
         return text.replace(" ", BLANK), np.concatenate([np.repeat(sources[:-1], widths), sources[-1:]])
 
@@ -112,6 +114,7 @@ class Pieces:
         control = sentencepiece_model_pb2.ModelProto.SentencePiece.CONTROL
         self.sizes = np.array([1 if p.type == byte else 0 if p.type == control else len(p.piece.encode())
                                for p in model.pieces])
+
     def ids(self, text: str) -> np.ndarray:
         """Ids of ``text`` as the library gives them, then the end id."""
         return np.array(self.library.encode(text, add_eos=True), dtype=np.int32)
