@@ -21,6 +21,8 @@ from gensight.llm.batches import chunks, code_points
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
+# Characters looked at together; with four orders and all languages this takes some 100 MB.
+STEP_CHARS = 400_000
 _START = " " * (ORDER - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS: list[np.ndarray] = []
@@ -91,7 +93,7 @@ class Models:
         """Nats per symbol under each language's model, and letters of each text."""
         out = np.zeros((len(texts), len(self.languages)))
         letters = np.zeros(len(texts), dtype=np.int64)
-        for a, b in chunks(texts):
+        for a, b in chunks(texts, STEP_CHARS):
             points, sizes = symbols(texts[a:b])
             grams = _hashes(points)
             logs = self.logp(grams, _before(grams), ORDER - 1)
@@ -110,6 +112,40 @@ def _before(grams: list[np.ndarray]) -> list[np.ndarray]:
     return [np.zeros_like(grams[0]), *(np.concatenate([blank, g[:-1]]) for g in grams[:-1])]
 
 
+@dataclass
+class Grams:
+    """Different longest n-grams of some texts: hashes of their ends by order, what precedes, counts."""
+
+    ends: list[np.ndarray]
+    before: list[np.ndarray]
+    count: np.ndarray
+
+    def merged(self) -> Grams:
+        """Each n-gram once, with its total count."""
+        _, one, same = np.unique(self.ends[-1], return_index=True, return_inverse=True)
+        return Grams([e[one] for e in self.ends], [b[one] for b in self.before],
+                     np.bincount(same, weights=self.count, minlength=len(one)))
+
+
+def _joined(parts: list[Grams]) -> Grams:
+    return Grams([np.concatenate(e) for e in zip(*(p.ends for p in parts))],
+                 [np.concatenate(b) for b in zip(*(p.before for p in parts))],
+                 np.concatenate([p.count for p in parts]))
+
+
+def count_grams(texts: list[str]) -> Grams:
+    """N-grams of ``texts``, gathered step by step so that only different ones are held."""
+    found: list[Grams] = []
+    for a, b in chunks(texts, STEP_CHARS):
+        ends = _hashes(symbols(texts[a:b])[0])
+        before = _before(ends)
+        # the blanks at the very start have nothing before them
+        whole = slice(len(_START) - 1, None)
+        step = Grams([e[whole] for e in ends], [p[whole] for p in before], np.ones(len(ends[0][whole])))
+        found = [_joined([*found, step.merged()]).merged()]
+    return found[0]
+
+
 def fit(texts: list[str], langs: list[str]) -> Models:
     """Kneser-Ney models of every language in ``langs``, calibrated on a tenth of the texts."""
     names = sorted(set(langs))
@@ -118,28 +154,24 @@ def fit(texts: list[str], langs: list[str]) -> Models:
     if not set(lang[held]) == set(lang[~held]) or len(texts) < 50:
         held[:] = False
     models = Models(names)
-    seen = []
-    for k in range(len(names)):
-        grams = _hashes(symbols([t for t, own, h in zip(texts, lang, held) if own == k and not h])[0])
-        seen.append((grams, _before(grams)))
-    models.uniform = -float(np.log(max(2, len(np.unique(np.concatenate([g[0] for g, _ in seen]))) + 1)))
+    seen = [count_grams([t for t, own, h in zip(texts, lang, held) if own == k and not h])
+            for k in range(len(names))]
+    every = _joined(seen)
+    models.uniform = -float(np.log(max(2, len(np.unique(every.ends[0])) + 1)))
     for order in range(ORDER):
-        keys = np.unique(np.concatenate([g[order] for g, _ in seen]))
-        contexts = np.unique(np.concatenate([b[order] for _, b in seen]))
         # any occurrence tells the context and the shorter n-grams of an n-gram
-        every = [np.concatenate([g[n] for g, _ in seen]) for n in range(order + 1)]
-        ahead = [np.concatenate([b[n] for _, b in seen]) for n in range(order + 1)]
-        _, one = np.unique(every[order], return_index=True)
-        context_of = np.searchsorted(contexts, ahead[order][one])
-        shorter = np.exp(models.logp([g[one] for g in every], [b[one] for b in ahead], order - 1))
+        keys, one = np.unique(every.ends[order], return_index=True)
+        contexts, context_of = np.unique(every.before[order][one], return_inverse=True)
+        shorter = np.exp(models.logp([e[one] for e in every.ends[:order + 1]],
+                                     [b[one] for b in every.before[:order + 1]], order - 1))
         probs, weights = np.empty((len(keys), len(names))), np.empty((len(contexts), len(names)))
-        for k, (grams, _) in enumerate(seen):
-            counted = grams[order]
+        for k, own in enumerate(seen):
+            counted, times = own.ends[order], own.count
             if order < ORDER - 1:
                 # shorter n-grams count once for each different symbol before them
-                _, first = np.unique(grams[order + 1][1:], return_index=True)
-                counted = counted[first + 1]
-            count = np.bincount(np.searchsorted(keys, counted), minlength=len(keys))
+                _, first = np.unique(own.ends[order + 1], return_index=True)
+                counted, times = counted[first], None
+            count = np.bincount(np.searchsorted(keys, counted), weights=times, minlength=len(keys))
             total = np.bincount(context_of, weights=count, minlength=len(contexts))
             kinds = np.bincount(context_of, weights=count > 0, minlength=len(contexts))
             rest = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
