@@ -137,11 +137,13 @@ def count_grams(texts: list[str]) -> Grams:
     """N-grams of ``texts``, gathered step by step so that only different ones are held."""
     found: list[Grams] = []
     for a, b in chunks(texts, STEP_CHARS):
-        ends = _hashes(symbols(texts[a:b])[0])
+        points, sizes = symbols(texts[a:b])
+        ends = _hashes(points)
         before = _before(ends)
-        # the blanks at the very start have nothing before them
-        whole = slice(len(_START) - 1, None)
-        step = Grams([e[whole] for e in ends], [p[whole] for p in before], np.ones(len(ends[0][whole])))
+        # a text's leading blanks only serve as what precedes
+        whole = np.ones(len(points), dtype=bool)
+        whole[((np.cumsum(sizes) - sizes)[:, None] + np.arange(len(_START))).ravel()] = False
+        step = Grams([e[whole] for e in ends], [p[whole] for p in before], np.ones(whole.sum()))
         found = [_joined([*found, step.merged()]).merged()]
     return found[0]
 
@@ -208,21 +210,37 @@ def _shares(costs: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
+def sample(rows: DataFrame, per_language: int) -> DataFrame:
+    """``per_language`` rows of each ``lang``, or all it has, those with the lowest ``draw``.
+
+    Draws are counted by their number of binary digits first. Only those short enough to
+    matter, about twice the rows asked for, are then ranked, however many rows there are.
+    """
+    digits = F.length(F.bin("draw"))
+    shorter = Window.partitionBy("lang").orderBy("digits").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (rows.groupBy("lang", digits.alias("digits")).count()
+              .withColumn("fewer", F.coalesce(F.sum("count").over(shorter), F.lit(0)))
+              .where(F.col("fewer") < per_language).select("lang", "digits"))
+    order = Window.partitionBy("lang").orderBy("draw", "text")
+    return (rows.withColumn("digits", digits).join(F.broadcast(needed), ["lang", "digits"], "left_semi")
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language))
+
+
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
           rows_per_language: int = 1000, max_chars: int = 20_000) -> Models:
     """Fit on at most ``rows_per_language`` texts of each language, none over ``max_chars``.
 
-    A hash of the text sets which rows those are. Rows without text or language are
-    not learned from. Raises ``ValueError`` when no row is left.
+    A hash of ``key`` and text draws the rows, so that copies of one text are not drawn
+    together; the models never see the key. Rows without a letter or language are not learned
+    from. Raises ``ValueError`` when no row is left.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = (rows.withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= rows_per_language).orderBy("place", "lang").toPandas())
-    if rows.empty:
+    draw = F.shiftrightunsigned(F.xxhash64(key, text), 1)
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), draw.alias("draw")).where(
+        F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull() & (F.length("text") <= max_chars))
+    drawn = sample(rows, rows_per_language).orderBy("place", "lang").select("text", "lang").toPandas()
+    if drawn.empty:
         raise ValueError("no labelled text to learn languages from")
-    return fit(rows["text"].tolist(), rows["lang"].tolist())
+    return fit(drawn["text"].tolist(), drawn["lang"].tolist())
 
 
 def identify(models: Models, texts: list[str]) -> pd.DataFrame:

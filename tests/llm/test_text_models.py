@@ -1,4 +1,4 @@
-"""Text operators against brute force, exact round trips and held-out rows, without Spark."""
+"""Text operators against brute force, exact round trips and held-out rows."""
 
 import os
 import random
@@ -115,3 +115,22 @@ def test_open_sequences_never_overflow_and_fill_well():
         assert used[number] == offset and bins.n_open <= 8
         used[number] += length
     assert max(used.values()) <= 100 and len(used) < 1.12 * sum(lengths) / 100
+
+
+def test_language_sample_takes_the_lowest_draws(spark):
+    rows = spark.range(20_000).selectExpr(
+        "CASE WHEN id < 30 THEN 'c' WHEN id % 3 = 0 THEN 'b' ELSE 'a' END AS lang",
+        "CAST(id % 7 AS string) AS text", "shiftrightunsigned(xxhash64(id), 1) AS draw")
+    lowest = rows.toPandas().sort_values("draw").groupby("lang").head(100)
+    assert sorted(r.draw for r in language.sample(rows, 100).collect()) == sorted(lowest["draw"])
+    assert language.sample(rows.limit(0), 100).count() == 0
+
+
+def test_ngram_counts_do_not_depend_on_the_steps(monkeypatch):
+    texts = ["abc abd", "", "abc", "bca abc abd"] * 3
+    whole = language.count_grams(texts)
+    monkeypatch.setattr(language, "STEP_CHARS", 8)
+    monkeypatch.setattr(language, "chunks", lambda t, n: ((i, i + 1) for i in range(len(t))))
+    steps = language.count_grams(texts)
+    assert (whole.ends[-1] == steps.ends[-1]).all()
+    assert (whole.count == steps.count).all() and whole.count.sum() == 3 * (7 + 3 + 11)
