@@ -38,6 +38,13 @@ def export_new_faults(spark: SparkSession, base: str, out: str | None = None,
 
     ``mark_ms=None`` continues from the mark stored under ``out``.
     """
+    return export_faults_since(spark, base, mark_ms, out, topic, topic_format, topic_options)[0]
+
+
+def export_faults_since(spark: SparkSession, base: str, mark_ms: int | None, out: str | None = None,
+                        topic: str = "detectfalse", topic_format: str = "parquet",
+                        topic_options: dict | None = None) -> tuple[DataFrame, int | None]:
+    """As ``export_new_faults``; gives the rows and the mark to go on from."""
     out = common.job_dir(spark, "export_new_faults", out)
     marks = MarkLog(spark, f"{out}/marks/{topic}")
     mark = marks.read() if mark_ms is None else mark_ms
@@ -47,10 +54,11 @@ def export_new_faults(spark: SparkSession, base: str, out: str | None = None,
     exported = spark.read.parquet(staged)
     records = as_records(exported, "id", flt.FAULT_COLUMNS)
     Topic(topic, out, topic_format, topic_options).publish(records)
-    marks.advance(new_mark(exported, mark))
+    reached = new_mark(exported, mark)
+    marks.advance(reached)
     return exported.select("msgid", "pos", F.col("id").alias("key"),
                            F.to_json(F.struct(*[F.col(c) for c in flt.FAULT_COLUMNS])).alias("value"),
-                           "time")
+                           "time"), reached
 
 
 def fault_counts_by_city(spark: SparkSession, base: str) -> DataFrame:

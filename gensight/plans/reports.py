@@ -66,6 +66,14 @@ def export_new_reports(spark: SparkSession, base: str, out: str | None = None,
                        topic_format: str = "parquet", topic_options: dict | None = None) -> DataFrame:
     """Publish owner, city and fleet report rows newer than the mark, one topic per
     report keyed on id, and store the new mark (``mark_ms=None``: the stored one)."""
+    return export_reports_since(spark, base, mark_ms, out, start_ms, stop_ms, topic_format, topic_options)[0]
+
+
+def export_reports_since(spark: SparkSession, base: str, mark_ms: int | None, out: str | None = None,
+                         start_ms: int = DEFAULT_START_MS, stop_ms: int = DEFAULT_STOP_MS,
+                         topic_format: str = "parquet",
+                         topic_options: dict | None = None) -> tuple[DataFrame, int | None]:
+    """As ``export_new_reports``; gives the rows and the mark to go on from."""
     out = common.job_dir(spark, "export_new_reports", out)
     marks = MarkLog(spark, f"{out}/marks/reports")
     mark = marks.read() if mark_ms is None else mark_ms
@@ -91,8 +99,9 @@ def export_new_reports(spark: SparkSession, base: str, out: str | None = None,
     for name, _, _, _ in sources:
         Topic(name, out, topic_format, topic_options).publish(
             exported.where(F.col("report") == name).select("key", "value"))
-    marks.advance(new_mark(exported, mark))
-    return exported
+    reached = new_mark(exported, mark)
+    marks.advance(reached)
+    return exported, reached
 
 
 def daily_active_hours(spark: SparkSession, base: str) -> DataFrame:

@@ -242,7 +242,7 @@ def stream_fault_alerts(spark: SparkSession, base: str, out: str | None = None,
     """
     out = job_dir(spark, "stream_fault_alerts", out)
     run_available(fault_alerts_writer(spark, base, out, topic, topic_format, topic_options))
-    return (spark.read.parquet(Topic(topic, out).path).select(F.from_json("value", ALERT_ROW).alias("_a"))
+    return (Topic(topic, out, topic_format, topic_options).read(spark).select(F.from_json("value", ALERT_ROW).alias("_a"))
             .select("_a.*"))
 
 
