@@ -37,6 +37,7 @@ BLOCK = 1000
 # Equal slots from which two signatures may belong to similar documents. At a similarity of
 # 0.8, 100 of the 125 are equal on average, and fewer than 85 once in 4,000 times.
 OPEN_SLOTS = 85
+_UNIT = 2.0 ** -36
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -120,7 +121,10 @@ def _draw(times: np.ndarray, owner: np.ndarray, seed: np.ndarray, rate: np.ndarr
         n = int(np.clip(np.median((until - now) * rate), 1, 64))
         with np.errstate(over="ignore"):
             keys = seed[:, None] + (drawn[:, None] + np.arange(1, n + 1, dtype=np.uint64)) * _STEP
-        at = now[:, None] + np.cumsum(-np.log(_uniform(keys)), axis=1) / rate[:, None]
+        # gaps are whole multiples of a small unit and rates powers of two: sums are exact, so a
+        # point's time does not depend on how many are drawn at once
+        gaps = np.rint(-np.log(_uniform(keys)) / _UNIT) * _UNIT
+        at = now[:, None] + np.cumsum(gaps, axis=1) / rate[:, None]
         where, which = np.nonzero(at <= until[:, None])
         spread = mix(keys[where, which] ^ np.uint64(0x5851F42D4C957F2D))
         weight = low[where] + rate[where] * ((spread >> np.uint64(32)).astype(np.float64) * 2.0 ** -32)

@@ -83,6 +83,14 @@ def test_signatures_estimate_multiset_overlap():
     assert abs(error.mean()) < 0.01 and np.sqrt((error ** 2).mean()) < 0.045
 
 
+def test_signatures_do_not_depend_on_the_texts_beside():
+    short = [_text("abcdefg", n) for n in (1, 7, 20, 40, 80) for _ in range(10)]
+    long = [_text("abcdefg", 3000) for _ in range(60)]
+    beside = near_copies.signatures(*near_copies.shingles(short + long), 110)[:50]
+    alone = np.vstack([near_copies.signatures(*near_copies.shingles([t]), 1) for t in short])
+    assert (alone == beside).all()
+
+
 def test_pieces_lead_back_to_the_text():
     own = sentence_pieces.pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for text in ["", " ", "  a  b ", "é😀 z\n\t", "日本語 <s>", *(_text("ab é日", 9) for _ in range(200))]:
