@@ -38,6 +38,9 @@ AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcru
                     r"|consent|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo"
                     r"|related|replies|share|sharing|sidebar|social|sponsored|subscribe|widget)(?:$|[\s_-])",
                     re.I)
+# Elements that are never around the article, whatever their names say: sites also name the page's
+# state there, such as has-sidebar or comments-open.
+HOLDERS = {"html", "body", "main", "article"}
 # Start tags that end an open element of these names, up to the nearest of the others.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -45,34 +48,47 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 PUNCTUATION = re.compile(r"[.,;:!?…。、，؟।]")
 
 
+class Element:
+    """An open tag: its step in tag paths, and whether it or only its name says that it is around."""
+
+    def __init__(self, name: str, around: bool, named: bool):
+        self.name, self.around, self.named = name, around, named
+        self.step = name if name in BLOCKS else ""
+
+
 class Block:
-    """One run of text between block tags."""
+    """One run of text between block tags, with the elements that it lies in."""
 
-    def __init__(self, path: tuple[str, ...], around: bool):
-        self.path, self.around, self.parts, self.linked = path, around, [], 0
+    def __init__(self, inside: tuple[Element, ...]):
+        self.inside, self.parts, self.linked, self.words = inside, [], 0, ""
+        self.path = tuple(e.step for e in inside if e.step)
+
+    @property
+    def around(self) -> bool:
+        return any(e.around or e.named for e in self.inside)
 
 
 def blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with their tag paths and whether they lie around the article."""
-    stack: list[tuple[str, str, bool]] = []
-    out = [Block((), False)]
+    """The page's blocks in order."""
+    stack: list[Element] = []
+    out = [Block(())]
 
     def turn() -> None:
-        out.append(Block(tuple(step for _, step, _ in stack if step), any(s[2] for s in stack)))
+        out.append(Block(tuple(stack)))
 
     def text(raw: str) -> None:
         if raw:
             raw = html.unescape(raw)
             out[-1].parts.append(raw)
-            if any(name == "a" for name, _, _ in stack):
+            if any(e.name == "a" for e in stack):
                 out[-1].linked += len(raw.strip())
 
     def close(names: set[str], stop: set[str]) -> None:
         for k in range(len(stack) - 1, -1, -1):
-            if stack[k][0] in names:
+            if stack[k].name in names:
                 del stack[k:]
                 return
-            if stack[k][0] in stop:
+            if stack[k].name in stop:
                 return
 
     at = 0
@@ -85,7 +101,7 @@ def blocks(page: str) -> list[Block]:
             continue
         name = tag["name"].lower()
         if tag["close"]:
-            if any(s[0] == name for s in stack):
+            if any(e.name == name for e in stack):
                 close({name}, set())
         elif name not in VOID:
             if name in RAW:
@@ -97,9 +113,9 @@ def blocks(page: str) -> list[Block]:
             if name in ENDS:
                 close(*ENDS[name])
             marks = " ".join(m.strip("\"'") for m in MARKS.findall(tag["rest"]))
-            around = (name in ASIDE or bool(AROUND.search(marks)) or bool(HIDDEN.search(tag["rest"]))
-                      or name == "header" and not any(s[0] in ("article", "main") for s in stack))
-            stack.append((name, name if name in BLOCKS else "", around))
+            around = (name in ASIDE or bool(HIDDEN.search(tag["rest"]))
+                      or name == "header" and not any(e.name in ("article", "main") for e in stack))
+            stack.append(Element(name, around, name not in HOLDERS and bool(AROUND.search(marks))))
         elif name in ("br", "wbr"):
             if name == "br":
                 text(" ")
@@ -107,17 +123,50 @@ def blocks(page: str) -> list[Block]:
         if name in BLOCKS:
             turn()
     text(page[at:])
-    return out
+    for block in out:
+        block.words = " ".join("".join(block.parts).split())
+    return [b for b in out if b.words]
+
+
+def held(found: list[Block]) -> dict[Element, int]:
+    """Characters outside links in every element."""
+    sizes: dict[Element, int] = defaultdict(int)
+    for block in found:
+        for element in block.inside:
+            sizes[element] += max(0, len(block.words) - block.linked)
+    return sizes
+
+
+def home(found: list[Block]) -> Element | None:
+    """The outermost article, or else main, element with more than half of the text."""
+    sizes = held(found)
+    half = sum(max(0, len(b.words) - b.linked) for b in found) / 2
+    return next((e for name in ("article", "main") for e in sizes if e.name == name and sizes[e] > half), None)
+
+
+def overrule_names(found: list[Block]) -> None:
+    """Clear the names of elements that hold most of the text and the article with it.
+
+    Long reader comments may also hold most of a page's text, but not its first-level
+    heading or, on a page without one, its article element.
+    """
+    if not any(e.named for b in found for e in b.inside):
+        return
+    own = [b for b in found if not any(e.around for e in b.inside)]
+    sizes, seat = held(own), home(own)
+    half = sum(max(0, len(b.words) - b.linked) for b in own) / 2
+    marked = ([b for b in own if any(e.name == "h1" for e in b.inside)]
+              or [b for b in own if seat in b.inside][:1])
+    for element, size in sizes.items():
+        if element.named and size > half and (not marked or any(element in b.inside for b in marked)):
+            element.named = False
 
 
 def extract(page: str) -> str:
     """The article's blocks, white space within each made single, joined by empty lines."""
-    found = []
-    for block in blocks(page):
-        words = " ".join("".join(block.parts).split())
-        if words:
-            found.append((block, words))
-    inner = [(b, w) for b, w in found if not b.around]
+    found = blocks(page)
+    overrule_names(found)
+    inner = [(b, b.words) for b in found if not b.around]
     if not inner:
         return ""
     # per path: characters outside links, punctuation, and the number of blocks

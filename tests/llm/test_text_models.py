@@ -69,6 +69,16 @@ def test_main_text_leaves_out_what_is_around_the_article():
     assert main_text.extract("") == "" and main_text.extract("<a 'b") == "<a 'b"
 
 
+def test_main_text_of_pages_named_for_what_is_beside_the_article():
+    article, comments = "<h1>Title</h1><p>One sentence, and more of it.</p>", "<p>I like it, very much.</p>" * 9
+    for page in (f"<body class='has-sidebar'><div>{article}</div><div id=comments>{comments}</div>",
+                 f"<article class='post comments-open'>{article}<div id=comments>{comments}</div></article>",
+                 f"<div class='page has-sidebar'><article>{article}</article></div><div class=share>Send it.</div>",
+                 f"<div class='no-sidebar'>{article}</div>",
+                 f"<main>{article}<ol class=comments><li><article>{comments}</article></ol></main>"):
+        assert main_text.extract(page) == "Title\n\nOne sentence, and more of it."
+
+
 def test_signatures_estimate_multiset_overlap():
     left, right, want = [], [], []
     for _ in range(150):
