@@ -4,7 +4,7 @@ Every text of a page hangs at a path of tags from the root. Texts at the same pa
 of one kind: their length and punctuation, set against how many pieces they come in,
 tell prose from menus. The ratios are smoothed over neighbouring paths, fused into one
 score, and cut at a threshold that each page sets itself; texts at paths above it are
-the content.
+the content, and so is all else in the element that holds them: lists, tables, quotes.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcru
 # Elements that are never around the article, whatever their names say: sites also name the page's
 # state there, such as has-sidebar or comments-open.
 HOLDERS = {"html", "body", "main", "article"}
+# Elements that may hold an article's paragraphs, lists and tables together.
+CONTAINERS = HOLDERS | {"div", "section", "td", "center"}
 # Start tags that end an open element of these names, up to the nearest of the others.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
@@ -162,6 +164,17 @@ def overrule_names(found: list[Block]) -> None:
             element.named = False
 
 
+def container(prose: list[Block]) -> Element | None:
+    """The article or main element of the prose, else the innermost one with nearly all of it.
+
+    None stands for the whole page.
+    """
+    sizes = held(prose)
+    most = 0.9 * sum(max(0, len(b.words) - b.linked) for b in prose)
+    around_all = [e for e in sizes if e.name in CONTAINERS and sizes[e] >= most]
+    return home(prose) or (around_all[-1] if around_all else None)
+
+
 def extract(page: str) -> str:
     """The article's blocks, white space within each made single, joined by empty lines."""
     found = blocks(page)
@@ -183,8 +196,10 @@ def extract(page: str) -> str:
         family[path[:-1]] = max(family[path[:-1]], value)
     fused = {path: (value + family[path[:-1]]) / 2 for path, value in ratio.items()}
     threshold = max(fused.values()) / 4
-    return "\n\n".join(words for block, words in inner
-                       if fused[block.path] >= threshold and block.linked < len(words))
+    prose = [b for b, _ in inner if fused[b.path] >= threshold]
+    whole = container(prose)
+    return "\n\n".join(words for block, words in inner if block.linked < len(words)
+                       and (fused[block.path] >= threshold or whole is None or whole in block.inside))
 
 
 def main_text(page: Column) -> Column:

@@ -79,6 +79,15 @@ def test_main_text_of_pages_named_for_what_is_beside_the_article():
         assert main_text.extract(page) == "Title\n\nOne sentence, and more of it."
 
 
+def test_main_text_keeps_short_parts_among_long_paragraphs():
+    long = "A clause of this paragraph, with its mark. " * 20
+    parts = (f"<h1>Title</h1><p>{long}</p><ul><li>Short item<li>Other</ul><p>{long}</p><table><tr><td>1<td>two</table>"
+             f"<blockquote><p>Said so.</p></blockquote><div><div><p>{long}</p></div></div>")
+    want = ["Title", long.strip(), "Short item", "Other", long.strip(), "1", "two", "Said so.", long.strip()]
+    for page in (f"<article>{parts}</article>", f"<div><div>{parts}</div><div><ul><li>Beside</ul></div></div>", parts):
+        assert main_text.extract(f"<body><div><span>Menu</span></div>{page}" if page != parts else page) == "\n\n".join(want)
+
+
 def test_signatures_estimate_multiset_overlap():
     left, right, want = [], [], []
     for _ in range(150):
