@@ -32,12 +32,13 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 NUMBER = re.compile(r"[0-9 ()+.\[\]-]+")
-SPELLED_OUT = re.compile(r"@|[(\[] ?at ?[)\]]| at .+ dot ", re.I)
+SPELLED_OUT = re.compile(r"@|[(\[] ?at ?[)\]]| at .+(?: dot |[(\[] ?dot ?[)\]])", re.I)
 
-# The random field looks at this many characters on either side of a digit or @; words
-# farther from one are never personal data to it.
+# The random field looks at this many characters on either side of a digit, an @ or a
+# spelled-out sign; words farther from one are never personal data to it. A bare "at" is no
+# clue: an address with it also has a "dot".
 REACH = 40
-CLUE = re.compile(r"[0-9]+|@")
+CLUE = re.compile(r"[0-9]+|@|[(\[] ?(?:at|dot) ?[)\]]| dot ", re.I)
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s|[^\sA-Za-z0-9]")
 SHAPES = ("lower", "capital", "upper", "blank", "other", *"@.-+()[]:/,#",
           "1 digit", "2 digits", "3 digits", "4 digits", "5-8 digits", "9-11 digits", "12-19 digits",
@@ -45,6 +46,8 @@ SHAPES = ("lower", "capital", "upper", "blank", "other", *"@.-+()[]:/,#",
 # Words that often stand near or in personal data.
 CUES = ("at", "dot", "mail", "email", "phone", "tel", "call", "fax", "mobile", "card", "visa", "ip",
         "host", "server")
+# Last parts of host names; they tell "jane at example dot org" from other words around a dot.
+ENDINGS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "eu", "uk", "de", "fr", "es", "ch", "nl")
 SIDE = 4
 
 
@@ -102,7 +105,7 @@ def in_order(spans: list[Span]) -> str:
 
 
 def passages(text: str) -> list[tuple[int, int]]:
-    """Stretches of text within reach of a digit or @."""
+    """Stretches of text within reach of a digit, an @ or a spelled-out sign."""
     out: list[list[int]] = []
     for clue in CLUE.finditer(text):
         start, end = max(0, clue.start() - REACH), clue.end() + REACH
@@ -127,8 +130,8 @@ def _shape(token: str) -> int:
 
 
 def token_features(chains: list[list[str]]) -> np.ndarray:
-    """Shapes and cue words of each token and of those up to ``SIDE`` places away."""
-    width = len(SHAPES) + len(CUES)
+    """Shapes, cue words and host endings of each token and of those up to ``SIDE`` places away."""
+    width = len(SHAPES) + len(CUES) + 1
     n = sum(map(len, chains))
     own = np.zeros((n + 2 * SIDE * len(chains) + 2 * SIDE, width), dtype=np.float32)
     rows = np.empty(n, dtype=np.int64)
@@ -139,13 +142,15 @@ def token_features(chains: list[list[str]]) -> np.ndarray:
             own[at, _shape(token)] = 1
             if token.lower() in CUES:
                 own[at, len(SHAPES) + CUES.index(token.lower())] = 1
+            elif token.lower() in ENDINGS:
+                own[at, -1] = 1
             rows[k] = at
             at, k = at + 1, k + 1
         at += SIDE
     return np.hstack([*(own[rows + d] for d in range(-SIDE, SIDE + 1)), np.ones((n, 1), np.float32)])
 
 
-def examples(n: int = 600, seed: int = 7) -> pd.DataFrame:
+def examples(n: int = 900, seed: int = 7) -> pd.DataFrame:
     """A small labelled table ``(text, spans)`` of invented personal data among other numbers."""
     pick = random.Random(seed)
     digits = lambda k: "".join(pick.choice("0123456789") for _ in range(k))
@@ -163,9 +168,12 @@ def examples(n: int = 600, seed: int = 7) -> pd.DataFrame:
 
     def email() -> str:
         name, host = word() + pick.choice((".", "_", "")) + word(), word()
-        end = pick.choice(("com", "org", "net"))
-        return pick.choice((f"{name}@{host}.{end}", f"{name}{digits(2)}@{host}.{end}",
-                            f"{name} (at) {host}{digits(1)}.{end}", f"{name}{digits(2)} [at] {host} [dot] {end}"))
+        end = pick.choice(ENDINGS)
+        at, dot = pick.choice(((" (at) ", "."), (" (at) ", " [dot] "), (" [at] ", " [dot] "), (" at ", " dot "),
+                               ("(at)", "."), ("[at]", "[dot]")))
+        host += pick.choice(("", "", digits(1), dot + word()))
+        spelled = f"{name}{pick.choice(('', digits(2)))}{at}{host}{dot}{end}"
+        return pick.choice((f"{name}@{word()}.{end}", f"{name}{digits(2)}@{word()}.{end}", spelled, spelled))
 
     def ip() -> str:
         return pick.choice((".", ".", "[.]")).join(str(pick.randint(0, 255)) for _ in range(4))
@@ -175,7 +183,8 @@ def examples(n: int = 600, seed: int = 7) -> pd.DataFrame:
             f"20{digits(2)}-0{pick.randint(1, 9)}-1{pick.randint(0, 9)}", f"{digits(2)}:{digits(2)}",
             f"${digits(3)}.{digits(2)}", f"{pick.randint(1, 9)}.{digits(1)}.{digits(2)}", digits(14), digits(5),
             f'"{"".join(pick.choice("0123456789abcdef") for _ in range(32))}"', f"#{digits(6)}", digits(20),
-            f"{digits(3)} {word()} {digits(2)}", f"{digits(2)}%", f"({digits(4)})", f"@{word()}"))
+            f"{digits(3)} {word()} {digits(2)}", f"{digits(2)}%", f"({digits(4)})", f"@{word()}",
+            f"{word()} at {word()} dot {word()}", f"{word()} at {digits(2)}"))
 
     makers = {"email": email, "ip": ip, "card": card, "phone": phone}
     cues = {"email": ("mail", "email"), "ip": ("ip", "host", "server"), "card": ("card", "visa"),
@@ -184,7 +193,7 @@ def examples(n: int = 600, seed: int = 7) -> pd.DataFrame:
     for _ in range(n):
         text, spans = " ".join(word() for _ in range(pick.randint(1, 4))) + " ", []
         for _ in range(pick.randint(1, 2)):
-            kind = pick.choice((*KINDS, None, None, None))
+            kind = pick.choice((*KINDS, "email", None, None, None))
             if kind and pick.random() < 0.4:
                 text += pick.choice(cues[kind]) + pick.choice((" ", ": "))
             made = makers[kind]() if kind else other()

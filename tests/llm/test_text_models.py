@@ -51,6 +51,18 @@ def test_plain_spans_match_the_patterns():
         assert personal_data.in_order(personal_data.plain_spans(text)) == personal_data.in_order(want)
 
 
+def test_spelled_out_addresses_without_digits_are_redacted():
+    # these addresses are made up for the test
+    told = ["jane (at) example [dot] org", "jane.doe (at) example.org", "jane [at] example [dot] com",
+            "jane at example dot org", "doe[at]example[dot]net", "jane_doe(at)example.com"]
+    texts = [f"Please write to {address} if you want to know more about it." for address in told]
+    texts.append("They met at the old mill, where a red dot marks the path (at noon) on every map.")
+    model = personal_data.train()
+    redacted = [personal_data.redact(t, plain + more)
+                for t, (plain, more) in zip(texts, personal_data.find(model, texts))]
+    assert redacted == ["Please write to [email] if you want to know more about it."] * len(told) + texts[-1:]
+
+
 def test_languages_on_held_out_text():
     letters = {"one": "abcdef", "two": "defghi", "three": "ghijka"}
     rows = [(_text(own, 30), name) for name, own in letters.items() for _ in range(60)]
