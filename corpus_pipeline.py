@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gensight.llm import exact_copies, near_copies, packing, personal_data, quality, queries
-from gensight.llm.batches import table, written
+from gensight.llm.batches import ROW, numbered, table, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,18 +20,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(score("text") >= quality.KEEP_AT)
 
 
-def _first_of_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    return docs.join(groups.where("doc_id = keep_id").select("doc_id"), "doc_id", "left_semi")
+def _kept(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return rows.join(groups.where("kept").select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
-    return _first_of_group(docs, exact_copies.exact_copies(docs))
+    rows = numbered(docs)
+    return _kept(rows, exact_copies.groups(rows))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return _first_of_group(docs, near_copies.near_copies(docs))
+    rows = numbered(docs)
+    return _kept(rows, near_copies.groups(rows))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

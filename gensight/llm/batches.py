@@ -13,6 +13,8 @@ from gensight import settings
 
 # Characters that one vectorised step looks at; bounds a Python worker's memory.
 CHUNK_CHARS = 2_000_000
+# Column with the numbers that ``numbered`` gives to rows.
+ROW = "__row"
 
 
 def chunks(texts: Sequence[str], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
@@ -63,5 +65,14 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in column ``ROW``.
+
+    Ids may be null or repeated; the numbers are neither. They are written once, as
+    computing the rows again could number them differently.
+    """
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")

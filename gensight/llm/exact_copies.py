@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gensight.llm.batches import written
+from gensight.llm.batches import ROW, numbered, written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 HEAD_CHARS = 64
@@ -32,22 +32,31 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
 
     Texts are copies when they are equal without white space; null counts as empty,
     and all empty texts are copies of each other. ``keep_id`` is the document of the
-    group with the longest original text, of those the one with the smallest id. Ids
-    must be unique. Other columns of ``docs`` are ignored. An empty table gives an
-    empty result.
+    group with the longest original text, of those the one with the smallest id, null
+    being the largest. Rows that repeat an id count as documents of their own. Other
+    columns of ``docs`` are ignored. An empty table gives an empty result.
     """
-    source = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    return groups(numbered(docs.select(id_column, text)), id_column, text).select(
+        id_column, "keep_id", "group_size")
+
+
+def groups(rows: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``exact_copies`` of numbered rows, with their ``ROW`` and whether the row is the ``kept`` one."""
+    source = rows.select(F.col(ROW).alias("row"), F.col(id_column).alias("id"), F.col(text).alias("text"))
     bare = squeezed(F.col("text"))
     traits = written(source.select(
-        "id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), F.length(bare).alias("size"),
+        "row", "id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), F.length(bare).alias("size"),
         F.xxhash64(F.substring(bare, 1, HEAD_CHARS)).alias("head")))
-    alike = _shared(_shared(traits, ["size"]), ["size", "head"]).select("id", "chars")
-    digests = written(source.join(alike, "id").select("id", "chars", F.sha2(bare, 256).alias("digest")))
-    groups = digests.groupBy("digest").agg(
+    alike = _shared(_shared(traits, ["size"]), ["size", "head"]).select("row", "chars")
+    digests = written(source.join(alike, "row").select("row", "id", "chars", F.sha2(bare, 256).alias("digest")))
+    copies = digests.groupBy("digest").agg(
         F.count("*").alias("group_size"),
-        F.min(F.struct((-F.col("chars")).alias("longest"), "id")).alias("best"))
-    grouped = digests.join(groups, "digest").select(
-        "id", F.col("best.id").alias("keep_id"), "group_size")
-    return traits.select("id").join(grouped, "id", "left").select(
-        F.col("id").alias(id_column), F.coalesce("keep_id", "id").alias("keep_id"),
-        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"))
+        F.min(F.struct((-F.col("chars")).alias("longest"), F.isnull("id").alias("nameless"), "id", "row"))
+        .alias("best"))
+    grouped = digests.join(copies, "digest").select("row", "best", "group_size")
+    alone = F.isnull("group_size")
+    return traits.select("row", "id").join(grouped, "row", "left").select(
+        F.col("row").alias(ROW), F.col("id").alias(id_column),
+        F.when(alone, F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (alone | (F.col("best.row") == F.col("row"))).alias("kept"))

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gensight.llm.batches import chunks, code_points, mix, written
+from gensight.llm.batches import ROW, chunks, code_points, mix, numbered, written
 from gensight.llm.components import components
 
 WORDS = 5
@@ -259,11 +259,17 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     """One row per document: ``(<id_column>, keep_id, group_size)``.
 
     Documents of similarity 0.8 or more are linked; a group is all that links reach, and
-    ``keep_id`` its smallest id. Words are lower-cased and split at white space. Null texts
-    and texts without words are in no group but their own. Ids must be unique; other columns
-    are ignored.
+    ``keep_id`` its smallest id, null being the largest. Words are lower-cased and split at
+    white space. Null texts and texts without words are in no group but their own. Rows that
+    repeat an id count as documents of their own; other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    return groups(numbered(docs.select(id_column, text)), id_column, text).select(
+        id_column, "keep_id", "group_size")
+
+
+def groups(rows: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``near_copies`` of numbered rows, with their ``ROW`` and whether the row is the ``kept`` one."""
+    texts = rows.select(F.col(ROW).alias("id"), F.col(text).alias("text"))
     sketches = written(_sketch(texts))
     # documents with the same multiset are one from here on
     bags = written(sketches.where("bag is not null").groupBy("bag").agg(
@@ -275,17 +281,22 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     # texts are only sent for documents that share a bucket, and only once
     elements = written(_elements(texts.join(keyed.select("id").distinct(), "id", "left_semi")))
     links = written(_similar_pairs(first, elements))
-    groups = written(components(links)).withColumnsRenamed({"node": "id", "component": "group"})
+    joined = written(components(links)).withColumnsRenamed({"node": "id", "component": "group"})
 
-    grouped = keyed.join(groups, "id", "left").select(
+    grouped = keyed.join(joined, "id", "left").select(
         "key", "band", "id", F.coalesce("group", "id").alias("group"))
     mixed = (grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low < high").select("key"))
     left = grouped.join(mixed, "key").join(bags.select("id", "slots"), "id").join(elements, "id")
     final = components(links.union(_links_across(left))).withColumnsRenamed({"node": "id", "component": "keep_id"})
 
-    of_bag = written(bags.join(final, "id", "left").select("bag", F.coalesce("keep_id", "id").alias("keep_id")))
+    of_bag = written(bags.join(final, "id", "left").select("bag", F.coalesce("keep_id", "id").alias("group")))
+    named = rows.select(F.col(ROW).alias("id"), F.col(id_column).alias("name"))
     members = written(sketches.select("id", "bag").join(of_bag, "bag", "left").select(
-        "id", F.coalesce("keep_id", "id").alias("keep_id")))
-    sizes = members.groupBy("keep_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "keep_id").select(F.col("id").alias(id_column), "keep_id", "group_size")
+        "id", F.coalesce("group", "id").alias("group")).join(named, "id"))
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("group_size"),
+        F.min(F.struct(F.isnull("name").alias("nameless"), "name", "id")).alias("best"))
+    return members.join(sizes, "group").select(
+        F.col("id").alias(ROW), F.col("name").alias(id_column), F.col("best.name").alias("keep_id"),
+        "group_size", (F.col("best.id") == F.col("id")).alias("kept"))

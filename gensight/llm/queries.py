@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gensight.llm import (exact_copies, language, main_text, near_copies, near_vectors, packing,
                           personal_data, quality, sentence_pieces, url_rules)
-from gensight.llm.batches import fold, table
+from gensight.llm.batches import ROW, fold, numbered, table
 from gensight.llm.crf import ChainCrf
 
 # Host, start of the path, and what to do with the addresses below them.
@@ -73,8 +73,7 @@ def vector_links(spark: SparkSession, base: str) -> DataFrame:
 
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of near-duplicate documents; the smallest id of each group is kept."""
-    return near_copies.near_copies(table(spark, base, "documents")).withColumn(
-        "kept", F.col("doc_id") == F.col("keep_id"))
+    return near_copies.groups(numbered(table(spark, base, "documents").select("doc_id", "text"))).drop(ROW)
 
 
 def document_pieces(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -96,11 +95,10 @@ def packed_documents(spark: SparkSession, base: str, folder: str | None = None)
 
 def document_exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents equal but for white space; the longest original is kept."""
-    docs = table(spark, base, "documents")
-    digests = docs.select("doc_id", F.sha2(exact_copies.squeezed(F.col("text")), 256).alias("text_sha256"))
-    return (exact_copies.exact_copies(docs).join(digests, "doc_id")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-                    "text_sha256"))
+    docs = numbered(table(spark, base, "documents").select("doc_id", "text"))
+    digests = docs.select(ROW, F.sha2(exact_copies.squeezed(F.col("text")), 256).alias("text_sha256"))
+    return (exact_copies.groups(docs).join(digests, ROW)
+            .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
 
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+import corpus_pipeline
 from gensight.llm import components, exact_copies, near_copies, near_vectors, packing, url_rules
 
 LONG = " ".join(f"word{k}" for k in range(60))
@@ -26,6 +27,18 @@ def test_near_copies(spark):
                                        (7, 7, 1)]
 
 
+def test_copies_with_null_and_repeated_ids(spark):
+    rows = [(None, "alone"), (5, LONG), (5, LONG), (5, LONG), (None, LONG), (7, "other"), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted([(None, None, 1), (5, 5, 4), (5, 5, 4), (5, 5, 4), (None, 5, 4), (7, 7, 1), (None, None, 1)], key=str)
+    for copies, drop in ((exact_copies.exact_copies, corpus_pipeline.drop_exact_copies),
+                         (near_copies.near_copies, corpus_pipeline.drop_near_copies)):
+        assert sorted(map(tuple, copies(docs).collect()), key=str) == want
+        kept = drop(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[1], rows[5], rows[6]], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(50, 51), (51, 50), (60, 60)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.components(links).collect()}
