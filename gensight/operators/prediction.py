@@ -3,7 +3,8 @@
 The condition to predict is whether a message's electrical readings show a
 fault (a reading outside its sensor limits). The model sees only the
 six-reading vector; training uses the earlier messages (by event time) and
-every message is scored, so the later ones are held out. Training and scoring
+every message is scored, so the later ones are held out. Messages without a
+time are in neither part (``split`` is ``untimed``). Training and scoring
 are distributed MLlib stages; nothing is collected except the time cutoff.
 """
 
@@ -46,7 +47,8 @@ def train_and_score(labelled: DataFrame, train_share: float = 0.8, seed: int = 7
     labelled = labelled.checkpoint(eager=True)
     cutoff = labelled.approxQuantile("time", [train_share], 0.001)[0]
     data = labelled.withColumn("fv", array_to_vector("features")).withColumn(
-        "split", F.when(F.col("time") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("holdout")))
+        "split", F.when(F.col("time").isNull(), F.lit("untimed"))
+        .when(F.col("time") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("holdout")))
     train = data.where(F.col("split") == "train")
     # faults are rare: weight each class by the inverse of its share, so a fault
     # counts as much in the trees' splits as all normal rows together

@@ -102,12 +102,12 @@ def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def predict_from_features(spark: SparkSession, base: str, train_share: float = 0.8) -> DataFrame:
     """Fault condition predicted from the six-reading vectors by a random forest
-    trained on the earlier messages; all messages are scored."""
+    trained on the earlier messages; all messages are scored, those without a time as ``untimed``."""
     from gensight.operators import prediction
 
     cur = messages(spark, base, ["rpi", "time", "data"], sensors=ELECTRICAL_SENSORS)
     vectors = feat.feature_vectors(readings.pivot_readings(cur)).join(
-        cur.select(F.col("msgid").alias("id"), "rpi", "time").where(F.col("time").isNotNull()), "id")
+        cur.select(F.col("msgid").alias("id"), "rpi", "time"), "id")
     labelled = prediction.fault_labels(vectors, read_table(spark, base, "sensor_limits"))
     return prediction.train_and_score(labelled, train_share)
 

@@ -18,3 +18,10 @@ def test_holdout_accuracy(spark):
     assert acc >= majority
     caught = hold.where((F.col("label") == 1.0) & (F.col("prediction") == 1.0)).count()
     assert faults == 0 or caught / hold.where(F.col("label") == 1.0).count() >= 0.5
+
+
+def test_messages_without_a_time_are_scored(spark):
+    scored = messages.predict_from_features(spark, data_dir("sf0.1")).cache()
+    assert scored.count() == messages.feature_vectors(spark, data_dir("sf0.1")).count()
+    untimed = scored.where("time IS NULL")
+    assert untimed.count() > 0 and untimed.where("split <> 'untimed' OR prediction IS NULL").count() == 0
