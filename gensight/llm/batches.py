@@ -76,3 +76,28 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+class Scratch:
+    """Intermediate tables in a folder of their own below the shared checkpoint folder.
+
+    ``save`` computes a table once and reads it back, which cuts its lineage; ``remove``
+    deletes tables that nothing reads any more. Only tables saved here can be removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{settings.checkpoint_dir(spark).rstrip('/')}/llm-{uuid.uuid4().hex}"
+        self.names: set[str] = set()
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        self.names.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        for name in self.names.intersection(names):
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.names.remove(name)

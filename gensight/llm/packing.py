@@ -8,9 +8,7 @@ fullest is closed.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,11 +16,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gensight.llm.byte_tokens import byte_tokens
+
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
-# The split pattern of the byte-level vocabularies, and the token after their last rank.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 
 
 class OpenSequences:
@@ -59,17 +56,6 @@ class OpenSequences:
         return number, self.capacity - free
 
 
-@lru_cache(maxsize=2)
-def byte_encoder(ranks: str):
-    """The byte-level encoding of a rank file (a token in base 64 and its id per line)."""
-    import tiktoken
-
-    with open(ranks, "rb") as lines:
-        ids = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
-    return tiktoken.Encoding(ranks, pat_str=WORDS, mergeable_ranks=ids,
-                             special_tokens={END_OF_TEXT: len(ids)})
-
-
 def cut(docs: DataFrame, ranks: str, id_column: str = "doc_id", text: str = "text",
         end_id: int = 0, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Token pieces: ``(<id_column>, piece, start, length, ids)``, ids as 32-bit bytes.
@@ -79,11 +65,11 @@ def cut(docs: DataFrame, ranks: str, id_column: str = "doc_id", text: str = "tex
     first may be shorter. ``ranks`` is the vocabulary's rank file.
     """
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_encoder(ranks)
+        encode = byte_tokens(ranks).ids_with_ends
         for batch in batches:
             rows = []
             for key, body in zip(batch["id"], batch["text"]):
-                ids = np.array([*encoding.encode(body or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*encode(body or ""), end_id], "<u4")
                 total = len(ids)
                 start, stop = 0, (total - 1) % capacity + 1
                 for piece in range(-(-total // capacity)):

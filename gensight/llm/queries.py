@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gensight.llm import (exact_copies, language, main_text, near_copies, near_vectors, packing,
-                          personal_data, quality, sentence_pieces, url_rules)
+from gensight.llm import (common_lines, exact_copies, language, main_text, near_copies, near_vectors, packing,
+                          personal_data, quality, sentence_pieces, token_links, url_rules)
 from gensight.llm.batches import ROW, fold, numbered, table
 from gensight.llm.crf import ChainCrf
 
@@ -105,3 +105,23 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Which pages may be used, by the address rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge(table(spark, base, "pages"), rules)
+
+
+def document_common_lines(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
+    """Every document without the lines that at least ten documents share.
+
+    The table's files are counted in ``batches`` parts, as they would be when they land
+    one after the other.
+    """
+    docs = table(spark, base, "documents").select("doc_id", "text")
+    files = sorted(docs.inputFiles())
+    parts = [spark.read.schema(docs.schema).parquet(*files[k::batches]) for k in range(min(batches, len(files)))]
+    return common_lines.drop_common_lines(docs, parts).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_token_links(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_links.token_links(
+        table(spark, base, "documents"), vocabulary(BYTE_RANKS, folder), vocabulary(PIECE_MODEL, folder),
+        digest=True).withColumnRenamed("groups", "groups_sha256")
