@@ -7,16 +7,47 @@ that are not numbers are never faults.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gensight.functions.ids import stable_id
+from gensight.functions.values import decimal_value
 from gensight.operators.sequences import label_islands, with_neighbour
 
+FAULTY = "array<struct<pos int, sensor string, v string, value double>>"
 FAULT_COLUMNS = ["id", "msgid", "pos", "sensor", "value", "user_id", "generator_id",
                  "false_detail", "time"]
 
 
+def faulty(data: str, limits: DataFrame) -> Column:
+    """The faults among the readings of a message: an array of ``FAULTY``, worked out row by row.
+
+    ``limits`` is the settings table of sensors; its rows become part of the expression, so
+    readings within their limits are dropped before anything is shuffled.
+    """
+    bounds = limits.select("sensor", F.col("lo").cast("double"), F.col("hi").cast("double")).collect()
+    if not bounds:
+        return F.array().cast(FAULTY)
+    of_sensor = F.create_map(*[part for sensor, lo, hi in bounds for part in (
+        F.lit(sensor), F.struct(F.lit(lo).cast("double").alias("lo"), F.lit(hi).cast("double").alias("hi")))])
+
+    def bad(r: Column) -> Column:
+        limit = F.try_element_at(of_sensor, r["sensor"])
+        return F.coalesce((r["value"] < limit["lo"]) | (r["value"] > limit["hi"]), F.lit(False))
+
+    readings = F.transform(data, lambda r, k: F.struct(
+        (k + 1).cast("int").alias("pos"), r["id"].alias("sensor"), r["v"].alias("v")))
+    judged = F.filter(readings, lambda r: r["sensor"].isin(*[sensor for sensor, _, _ in bounds]))
+    return F.filter(F.transform(judged, lambda r: F.struct(
+        r["pos"].alias("pos"), r["sensor"].alias("sensor"), r["v"].alias("v"), decimal_value(r["v"]).alias("value"))), bad)
+
+
+def fault_rows(messages: DataFrame, owners_by_device: DataFrame) -> DataFrame:
+    """One row per fault of ``messages`` ``(msgid, rpi, time, faults)``, with the device's owner."""
+    faults = messages.select("msgid", "rpi", "time", F.inline("faults"))
+    return with_owners(faults, owners_by_device)
+
+
 def out_of_range(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Readings (from ``explode_readings``) outside their sensor's limits, with lo/hi."""
     lim = limits.select(F.col("sensor").alias("_ls"), "lo", "hi")
@@ -28,7 +59,11 @@ def out_of_range(readings: DataFrame, limits: DataFrame) -> DataFrame:
 
 def detect_faults(readings: DataFrame, limits: DataFrame, owners_by_device: DataFrame) -> DataFrame:
     """One row per faulty reading, with its device and the device's owner."""
-    faults = out_of_range(readings, limits)
+    return with_owners(out_of_range(readings, limits), owners_by_device)
+
+
+def with_owners(faults: DataFrame, owners_by_device: DataFrame) -> DataFrame:
+    """Fault rows as they are stored: ``FAULT_COLUMNS``."""
     own = owners_by_device.select(F.col("rpi").alias("_orpi"), F.col("userid").alias("user_id"))
     j = faults.join(own, F.col("rpi") == F.col("_orpi"), "left")
     return j.select(

@@ -38,7 +38,13 @@ def latest_telemetry(telemetry: DataFrame) -> DataFrame:
     return latest_by_rank(telemetry, ["msgid"], [F.col("landed_ms"), content_hash(telemetry)])
 
 
-def latest_by_time(records: DataFrame, key: str = "msgid") -> DataFrame:
-    """Current master record per key: greatest ``time`` wins (null time lowest);
-    exact repeats collapse."""
-    return latest_by_rank(records, [key], [F.col("time"), content_hash(records)])
+def latest_by_time(records: DataFrame, key: str = "msgid", first: tuple[str, ...] = ()) -> DataFrame:
+    """Current master record per key: greatest ``time`` wins (null time lowest); exact
+    repeats collapse. Of differing records with one time, the smallest non-null values in
+    ``first`` decide."""
+    return latest_by_key(records, [key], [F.col("time").desc_nulls_last(), *smallest(first),
+                                          content_hash(records).desc()])
+
+
+def smallest(columns: tuple[str, ...]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in columns]

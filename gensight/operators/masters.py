@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gensight.operators.latest import content_hash, latest_by_rank, latest_by_time
+from gensight.operators.latest import content_hash, latest_by_key, latest_by_time, smallest
 from gensight.operators.sequences import with_neighbour
 from gensight.sources.feed import decode, record_order, split_good_bad
 from gensight.schemas import GENSET, OWNER
 
 VERSIONED = ["userid", "city", "size", "type", "insatll"]
+# Genset records of one time are told apart by their owner, so all jobs name the same one.
+OWNED = ("userid",)
 
 
 def latest_gensets(gensets: DataFrame) -> DataFrame:
-    return latest_by_time(gensets, "msgid").select(*GENSET.fieldNames())
+    return latest_by_time(gensets, "msgid", OWNED).select(*GENSET.fieldNames())
 
 
 def latest_owners(owners: DataFrame) -> DataFrame:
@@ -51,9 +53,10 @@ def merge_masters(table: DataFrame, feed_records: DataFrame, columns: list[str])
          .withColumn("msg_offset", F.lit(None).cast("bigint")))
     f = feed_records.select(*columns, "broker_ts", "partition_id", "msg_offset").withColumn("_src", F.lit(1))
     both = t.unionByName(f)
-    rank = ([F.col("time"), F.col("_src")] + record_order()
-            + [content_hash(both, exclude=("_src", "broker_ts", "partition_id", "msg_offset"))])
-    return latest_by_rank(both, ["msgid"], rank).select(*columns)
+    rank = [c.desc_nulls_last() for c in (F.col("time"), F.col("_src"), *record_order())]
+    rank += smallest(tuple(c for c in OWNED if c in columns))
+    rank.append(content_hash(both, exclude=("_src", "broker_ts", "partition_id", "msg_offset")).desc())
+    return latest_by_key(both, ["msgid"], rank).select(*columns)
 
 
 def owner_history(gensets: DataFrame) -> DataFrame:

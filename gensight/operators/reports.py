@@ -15,7 +15,7 @@ defined here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gensight.functions.ids import epoch_day, stable_id
@@ -27,6 +27,17 @@ CITY_REPORT_COLUMNS = ["id", "city_id", "total_user", "total_time_active", "top_
 FLEET_REPORT_COLUMNS = ["id", "total_user", "start", "stop", "disconnect", "top_user", "time"]
 
 
+MS_PER_HOUR = 3_600_000.0
+MS_PER_WEEK = 604_800_000
+# 1970-01-05, the first Monday of epoch time.
+MONDAY_MS = 345_600_000
+
+
+def _week(time: F.Column | str) -> F.Column:
+    """Number of the UTC week, Monday to Sunday, that an instant lies in."""
+    return F.floor(((F.col(time) if isinstance(time, str) else time) - MONDAY_MS) / F.lit(MS_PER_WEEK))
+
+
 def _in_period(c: str, start_ms: int, stop_ms: int) -> F.Column:
     return (F.col(c) >= F.lit(start_ms)) & (F.col(c) < F.lit(stop_ms))
 
@@ -75,6 +86,38 @@ def user_report(runs: DataFrame, status_log: DataFrame, devices: DataFrame, owne
         F.lit(stop_ms).cast("bigint").alias("time"))
 
 
+def owner_activity_trend(runs: DataFrame, status_log: DataFrame, devices: DataFrame, owners: DataFrame,
+                         start_ms: int, stop_ms: int) -> DataFrame:
+    """Per owner and ISO week of the period: active hours, disconnects and the change in hours.
+
+    Every owner has a row for every week that the period touches, with zeros for idle
+    ones. ``change_hours`` compares with the week before; it is null unless both weeks lie
+    wholly in the period, as a part of a week would look like a decline.
+    """
+    runs = runs.where(_in_period("time", start_ms, stop_ms) & (F.col("active_ms") >= 0))
+    off = status_log.where((F.col("status") == 0) & _in_period("time", start_ms, stop_ms))
+    zero = F.lit(0).cast("long")
+    events = runs.select("rpi", "time", "active_ms", zero.alias("disconnects")).union(
+        off.select("rpi", "time", zero, F.lit(1).cast("long")))
+    # added up per device before owners are looked up, so a busy device is one row per week
+    active = events.groupBy("rpi", _week("time").alias("week")).agg(
+        F.sum("active_ms").alias("active_ms"), F.sum("disconnects").alias("disconnects"))
+    active = active.join(devices.where("userid is not null").select("rpi", F.col("userid").alias("user_id")), "rpi")
+    active = active.groupBy("user_id", "week").agg(
+        F.sum("active_ms").alias("active_ms"), F.sum("disconnects").alias("disconnects"))
+
+    weeks = F.sequence(_week(F.lit(start_ms)), _week(F.lit(stop_ms - 1)))
+    rows = owners.select(F.col("msgid").alias("user_id")).distinct().withColumn("week", F.explode(weeks)).join(
+        active, ["user_id", "week"], "left").fillna(0, ["active_ms", "disconnects"])
+    # an owner has as many rows as the period has weeks
+    before = F.lag("active_ms").over(Window.partitionBy("user_id").orderBy("week"))
+    begin = F.col("week") * MS_PER_WEEK + MONDAY_MS
+    whole = (begin - MS_PER_WEEK >= start_ms) & (begin + MS_PER_WEEK <= stop_ms)
+    return rows.select(
+        "user_id", epoch_day(begin).alias("week_start"), (F.col("active_ms") / MS_PER_HOUR).alias("active_hours"),
+        "disconnects", F.when(whole, (F.col("active_ms") - before) / MS_PER_HOUR).alias("change_hours"))
+
+
 def city_report(runs: DataFrame, devices: DataFrame, start_ms: int, stop_ms: int) -> DataFrame:
     """Per city: owners, active seconds and the most active owner (ties: smallest id)."""
     act = device_active_ms(runs, start_ms, stop_ms)

@@ -88,3 +88,23 @@ def label_islands(df: DataFrame, key: list[str], order: list[str], time_col: str
     joined = d.join(last, on=key + ["_b"], how="left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.col("_carry"))).drop(
         "_carry", "_b", "_start")
+
+
+def next_value(df: DataFrame, key: list[str], time_col: str, value: Column, after: int = 0,
+               bucket_ms: int = DEFAULT_BUCKET_MS, name: str = "_next") -> DataFrame:
+    """Adds ``name``: the first non-null ``value`` among the rows of the same ``key`` that are
+    at least ``after`` ms later, null if there is none.
+
+    This looks up the next event for rows of another kind when both are in ``df``: no
+    join, so no row is repeated. ``value`` must not decrease with time, and key columns
+    and ``time_col`` must be non-null.
+    """
+    d = _bucketed(df, time_col, bucket_ms).withColumn("_v", value)
+    # with the latest row first, each row adds to the minimum of the rows before it
+    w = (Window.partitionBy(*key, "_b").orderBy(F.col(time_col).desc())
+         .rangeBetween(Window.unboundedPreceding, -after))
+    edge = d.groupBy(*key, "_b").agg(F.min("_v").alias("_edge"))
+    later = Window.partitionBy(*key).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    edge = edge.select(*key, "_b", F.min("_edge").over(later).alias("_carry"))
+    return (d.withColumn(name, F.min("_v").over(w)).join(edge, [*key, "_b"], "left")
+            .withColumn(name, F.coalesce(name, "_carry")).drop("_b", "_v", "_carry"))

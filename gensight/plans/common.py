@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gensight import settings
 from gensight.operators import masters, runs, status
-from gensight.operators.latest import latest_telemetry
+from gensight.operators.latest import content_hash, latest_by_rank, latest_telemetry
 from gensight.schemas import RUN_BEGIN, RUN_END
-from gensight.sources.feed import with_text
+from gensight.sources.feed import parse_messenger, with_text
 from gensight.sources.keyed import KeyedTable
 from gensight.sources.tables import read_feed, read_table
 
@@ -21,7 +21,8 @@ READING_COLUMNS = ["sessionid", "rpi", "type", "time", "data"]
 
 
 def messages(spark: SparkSession, base: str, columns: list[str] | None = None,
-             resolved: bool = False, sensors: list[str] | None = None) -> DataFrame:
+             resolved: bool = False, sensors: list[str] | None = None,
+             computed: dict[str, Column] | None = None) -> DataFrame:
     """Current message table: one row per msgid, the latest landed write.
 
     ``columns`` limits the table to what the job uses, so the scan reads only
@@ -29,17 +30,37 @@ def messages(spark: SparkSession, base: str, columns: list[str] | None = None,
     landed_ms are told apart by a hash of the same columns: tied writes that
     differ only in other columns give the job the same answer either way.
     ``resolved=True`` reads a compacted table as it is. ``sensors`` keeps only their
-    readings in ``data``, before any row is sent anywhere.
+    readings in ``data``, before any row is sent anywhere; ``computed`` adds columns that
+    are worked out from a message on its own.
     """
     table = read_table(spark, base, "telemetry")
     if columns is not None:
-        table = table.select(*dict.fromkeys(["msgid", *columns, "landed_ms"]))
+        table = table.select(*dict.fromkeys(["msgid", *columns, "landed_ms"]),
+                             *[c.alias(name) for name, c in (computed or {}).items()])
     if sensors is not None:
         table = table.withColumn("data", F.filter("data", lambda r: r["id"].isin(*sensors)))
     # a compacted table (see compact_telemetry) already holds one row per msgid
     return table if resolved else latest_telemetry(table)
 
 
+def messages_to_date(spark: SparkSession, base: str, **columns: Column) -> DataFrame:
+    """Current messages of the message table and of the newer feed records together.
+
+    One row per msgid with ``columns``, each worked out from a message on its own, so
+    readings never leave the task that reads them. A message in both is taken from the
+    feed, and there from its last record.
+    """
+    order = ["feed", "at", "partition_id", "msg_offset"]
+    table = read_table(spark, base, "telemetry").select(
+        "msgid", F.lit(0).alias("feed"), F.col("landed_ms").alias("at"), F.lit(None).cast("int").alias("partition_id"),
+        F.lit(None).cast("long").alias("msg_offset"), *[c.alias(name) for name, c in columns.items()])
+    feed = parse_messenger(feed_text(spark, base, "messenger")).select(
+        "msgid", F.lit(1).alias("feed"), F.unix_micros("broker_ts").alias("at"), "partition_id", "msg_offset",
+        *[c.alias(name) for name, c in columns.items()])
+    rows = table.union(feed)
+    return latest_by_rank(rows, ["msgid"], [*map(F.col, order), content_hash(rows)]).drop(*order)
+
+
 def devices(spark: SparkSession, base: str) -> DataFrame:
     """``(rpi, userid, city)`` per device, from the current genset records."""
     return masters.device_owners(read_table(spark, base, "gensets"))

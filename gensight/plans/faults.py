@@ -20,9 +20,9 @@ DEFAULT_MARK_MS = 1_743_000_000_000
 
 def faults(spark: SparkSession, base: str) -> DataFrame:
     """Fault rows over the current messages."""
-    return flt.detect_faults(explode_readings(common.messages(spark, base, common.READING_COLUMNS)),
-                             read_table(spark, base, "sensor_limits"),
-                             common.devices(spark, base))
+    found = flt.faulty("data", read_table(spark, base, "sensor_limits"))
+    return flt.fault_rows(common.messages(spark, base, ["rpi", "time"], computed={"faults": found}),
+                          common.devices(spark, base))
 
 
 def detect_faults(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

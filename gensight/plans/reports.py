@@ -60,6 +60,13 @@ def fleet_report(spark: SparkSession, base: str, out: str | None = None,
     return common.keyed_write(spark, out, "analyticadmin", rows, ["id"], complete=False).select(*rep.FLEET_REPORT_COLUMNS)
 
 
+def owner_activity_trend(spark: SparkSession, base: str, start_ms: int = DEFAULT_START_MS,
+                         stop_ms: int = DEFAULT_STOP_MS) -> DataFrame:
+    """Active hours and disconnects per owner and ISO week, to spot declining use."""
+    return rep.owner_activity_trend(common.finished_runs(spark, base), common.status_log(spark, base),
+                                    common.devices(spark, base), read_table(spark, base, "owners"), start_ms, stop_ms)
+
+
 def export_new_reports(spark: SparkSession, base: str, out: str | None = None,
                        mark_ms: int | None = DEFAULT_MARK_MS,
                        start_ms: int = DEFAULT_START_MS, stop_ms: int = DEFAULT_STOP_MS,

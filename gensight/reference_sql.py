@@ -3,11 +3,13 @@
 ``gensight/plans/sql/<query>.sql`` and ``gensight/streaming/sql/<query>.sql``
 are written over views named like the landed tables (``telemetry``,
 ``device_feed``, ``gensets``, ...). The tests run each against DuckDB and
-compare it with the Spark job.
+compare it with the Spark job. ``@name@`` in one of them stands for the text of
+another, so a query can be stated over the rows of a job that it builds on.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _DIRS = (Path(__file__).parent / "plans" / "sql", Path(__file__).parent / "streaming" / "sql")
@@ -24,7 +26,7 @@ def load(name: str) -> str:
     for d in _DIRS:
         p = d / f"{name}.sql"
         if p.exists():
-            return p.read_text(encoding="utf-8")
+            return re.sub("@([a-z_]+)@", lambda other: load(other[1]), p.read_text(encoding="utf-8"))
     raise KeyError(name)
 
 

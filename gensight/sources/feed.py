@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gensight.functions.jsontext import has_string_field, is_json_object
+from gensight.schemas import READING, TELEMETRY_MESSAGE
 
+# Broker order of records.
+RECORD_ORDER = ["broker_ts", "partition_id", "msg_offset"]
 ON_ERROR = ("keep", "quarantine", "fail")
 
 
@@ -65,3 +68,13 @@ def fail_on_bad(bad: DataFrame, what: str) -> None:
 def record_order(prefix: str = "") -> list[F.Column]:
     """Broker order of records: arrival time, then partition and offset."""
     return [F.col(f"{prefix}broker_ts"), F.col(f"{prefix}partition_id"), F.col(f"{prefix}msg_offset")]
+
+
+def parse_messenger(recs: DataFrame) -> DataFrame:
+    """Telemetry payloads as keyed rows, readings reduced to ``{id, v}`` in order."""
+    p = recs.select(*RECORD_ORDER, decode("value_text", TELEMETRY_MESSAGE).alias("_m"))
+    data = F.transform(F.col("_m.data"), lambda m: F.struct(m["id"].alias("id"), m["v"].alias("v")))
+    return p.select(F.col("_m.msgid").alias("msgid"), F.col("_m.sessionid").alias("sessionid"),
+                    F.col("_m.rpi").alias("rpi"), F.col("_m.time").alias("time"),
+                    F.col("_m.type").alias("type"), data.cast(f"array<{READING.simpleString()}>").alias("data"),
+                    *RECORD_ORDER).where(F.col("msgid").isNotNull())
