@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gensight.operators import faults as flt
+from gensight.operators import forecast
 from gensight.operators.readings import explode_readings
 from gensight.plans import common
 from gensight.sources.marks import MarkLog, new_mark, rows_after
 from gensight.sources.tables import read_table
 from gensight.sources.topics import Topic, as_records
 
+# The forecast learns from messages before 2025-03-21 00:00 UTC.
+DEFAULT_SPLIT_MS = 1_742_515_200_000
 # First export mark when none is given: 2025-03-26 14:40 UTC.
 DEFAULT_MARK_MS = 1_743_000_000_000
 
@@ -75,3 +78,18 @@ def fault_rate_by_model(spark: SparkSession, base: str) -> DataFrame:
     """Faults per 1,000 judged readings by genset model class, size and sensor."""
     return flt.fault_rate_by_model(explode_readings(common.messages(spark, base, common.READING_COLUMNS)),
                                    read_table(spark, base, "sensor_limits"), common.devices(spark, base))
+
+
+def forecast_faults(spark: SparkSession, base: str, horizon_ms: int = forecast.HORIZON_MS,
+                    split_ms: int = DEFAULT_SPLIT_MS) -> DataFrame:
+    """For every message, the probability that its device shows a fault within ``horizon_ms``.
+
+    The model learns from messages whose horizon ended by ``split_ms``; later ones show how
+    good it is.
+    """
+    found = F.coalesce(F.size(flt.faulty("data", read_table(spark, base, "sensor_limits"))), F.lit(0))
+    messages = common.materialize(common.messages(spark, base, ["sessionid", "rpi", "time"], computed={"faults": found}))
+    newest = messages.agg(F.max("time")).first()[0]
+    rows = forecast.described(forecast.labelled(messages, horizon_ms, split_ms, newest))
+    # read several times by the training
+    return forecast.scored(common.materialize(rows)).select("msgid", "rpi", "time", "label", "split", "p_fault")

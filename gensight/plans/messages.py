@@ -62,8 +62,9 @@ def run_durations(spark: SparkSession, base: str, out: str | None = None,
     """
     out = job_dir(spark, "run_durations", out)
     rows = run_ops.run_durations(messages(spark, base, RUN_COLUMNS, resolved, RUN_SENSORS), as_of_ms, lookback_ms)
-    # a look-back covers only a part of the runs, so the others stay in the table
-    written = keyed_write(spark, out, "analyticoperation", rows, ["id"], complete=lookback_ms is None)
+    # a look-back covers only the newer runs, so the others stay in the table
+    covered = None if lookback_ms is None else F.col("time") > as_of_ms - lookback_ms
+    written = keyed_write(spark, out, "analyticoperation", rows, ["id"], scope=covered)
     Topic(topic, out, topic_format, topic_options).publish(as_records(written, "id", run_ops.RUN_COLUMNS))
     return written.select(*run_ops.RUN_COLUMNS)
 

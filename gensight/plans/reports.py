@@ -29,9 +29,9 @@ def _user_rows(spark, base, start_ms, stop_ms, ranked: bool = True) -> DataFrame
                            start_ms, stop_ms, ranked)
 
 
-def _of_period(kind: str, entity: str, start_ms: int, stop_ms: int) -> Column:
+def of_period(kind: str, entity: str | None, start_ms: int, stop_ms: int) -> Column:
     """Whether a report row is of this period: its id is made from the period."""
-    return F.col("id") == stable_id(F.lit(kind), entity, F.lit(start_ms), F.lit(stop_ms))
+    return F.col("id") == stable_id(F.lit(kind), *([entity] if entity else []), F.lit(start_ms), F.lit(stop_ms))
 
 
 def user_report(spark: SparkSession, base: str, out: str | None = None,
@@ -40,7 +40,7 @@ def user_report(spark: SparkSession, base: str, out: str | None = None,
     out = common.job_dir(spark, "user_report", out)
     rows = _user_rows(spark, base, start_ms, stop_ms)
     return common.keyed_write(spark, out, "analyticuser", rows, ["id"],
-                              scope=_of_period("user", "user_id", start_ms, stop_ms)).select(*rep.USER_REPORT_COLUMNS)
+                              scope=of_period("user", "user_id", start_ms, stop_ms)).select(*rep.USER_REPORT_COLUMNS)
 
 
 def city_report(spark: SparkSession, base: str, out: str | None = None,
@@ -49,7 +49,7 @@ def city_report(spark: SparkSession, base: str, out: str | None = None,
     out = common.job_dir(spark, "city_report", out)
     rows = rep.city_report(common.finished_runs(spark, base), common.devices(spark, base), start_ms, stop_ms)
     return common.keyed_write(spark, out, "analyticcity", rows, ["id"],
-                              scope=_of_period("city", "city_id", start_ms, stop_ms)).select(*rep.CITY_REPORT_COLUMNS)
+                              scope=of_period("city", "city_id", start_ms, stop_ms)).select(*rep.CITY_REPORT_COLUMNS)
 
 
 def fleet_report(spark: SparkSession, base: str, out: str | None = None,

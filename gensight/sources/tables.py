@@ -19,13 +19,26 @@ TABLES = (
 )
 
 
+class PinnedTables:
+    """The tables of a dataset folder as they are now.
+
+    Each is listed once, so every job that is given this in place of the folder reads the
+    same files, also while new ones land.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, names: tuple[str, ...]):
+        self.tables = {name: read_table(spark, base, name) for name in names}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
+def read_table(spark: SparkSession, base: str | PinnedTables, name: str, fmt: str = "parquet",
                options: dict | None = None) -> DataFrame:
     """Scan one table of a dataset folder (any Spark source via ``fmt``)."""
+    if isinstance(base, PinnedTables):
+        return base.tables[name]
     reader = spark.read.format(fmt)
     if options:
         reader = reader.options(**options)
