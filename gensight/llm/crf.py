@@ -110,10 +110,14 @@ class ChainCrf:
 
     def decode(self, x: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The most likely label sequence of every chain (Viterbi)."""
-        if not len(x):
+        return self.decode_scores(x @ self.emit, lengths)
+
+    def decode_scores(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """As ``decode``, from the score of each label at each row."""
+        if not len(scores):
             return np.zeros(0, dtype=np.int64)
         chains = _Steps(lengths)
-        best = x @ self.emit
+        best = scores.copy()
         back = np.zeros(best.shape, dtype=np.int64)
         for t in range(1, len(chains)):
             now = chains.rows(t)

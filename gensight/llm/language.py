@@ -227,23 +227,30 @@ def sample(rows: DataFrame, per_language: int) -> DataFrame:
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-          rows_per_language: int = 1000, max_chars: int = 20_000) -> Models:
-    """Fit on at most ``rows_per_language`` texts of each language, none over ``max_chars``.
+          rows_per_language: int = 1000, max_rows: int = 10_000, max_chars: int = 20_000) -> Models:
+    """Fit on at most ``rows_per_language`` texts of each language and about ``max_rows`` in all.
 
     A hash of ``key`` and text draws the rows, so that copies of one text are not drawn
-    together; the models never see the key. Rows without a letter or language are not learned
-    from. Raises ``ValueError`` when no row is left.
+    together; the models never see the key. Texts over ``max_chars`` are drawn last, ten of
+    a language at most. Rows without a letter or language are not learned from; without any
+    other row the models know no language.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(key, text), 1)
+    long = F.length("text") > max_chars
+    draw = F.shiftrightunsigned(F.xxhash64(key, text), 2) + F.when(long, F.lit(2 ** 62)).otherwise(F.lit(0))
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), draw.alias("draw")).where(
-        F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull() & (F.length("text") <= max_chars))
-    drawn = sample(rows, rows_per_language).orderBy("place", "lang").select("text", "lang").toPandas()
-    if drawn.empty:
-        raise ValueError("no labelled text to learn languages from")
+        F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    n_languages = rows.select("lang").distinct().count()
+    if not n_languages:
+        return Models([])
+    each = min(rows_per_language, max(10, max_rows // n_languages))
+    drawn = sample(rows, each).where(~long | (F.col("place") <= 10)).orderBy("place", "lang")
+    drawn = drawn.select("text", "lang").toPandas()
     return fit(drawn["text"].tolist(), drawn["lang"].tolist())
 
 
 def identify(models: Models, texts: list[str]) -> pd.DataFrame:
+    if not models.languages:
+        return pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "cross_entropy": 0.0, "rejected": True})
     entropy, letters = models.entropies(texts)
     best = entropy.argmin(axis=1)
     here = np.arange(len(texts))

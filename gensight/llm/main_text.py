@@ -3,8 +3,9 @@
 Every text of a page hangs at a path of tags from the root. Texts at the same path are
 of one kind: their length and punctuation, set against how many pieces they come in,
 tell prose from menus. The ratios are smoothed over neighbouring paths, fused into one
-score, and cut at a threshold that each page sets itself; texts at paths above it are
-the content, and so is all else in the element that holds them: lists, tables, quotes.
+score, and cut at a threshold that each page sets itself. Paths above it are the content
+and show which element holds the article. The headings, lists, tables and quotes of that element belong to
+it, however short. Loose text in a box of its own has to pass by its own ratio, also there.
 """
 
 from __future__ import annotations
@@ -43,11 +44,13 @@ AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcru
 HOLDERS = {"html", "body", "main", "article"}
 # Elements that may hold an article's paragraphs, lists and tables together.
 CONTAINERS = HOLDERS | {"div", "section", "td", "center"}
+# Elements that only group others: text right in one of them is no paragraph, item or cell.
+BOXES = {"div", "section", "center"}
 # Start tags that end an open element of these names, up to the nearest of the others.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),
         "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
-PUNCTUATION = re.compile(r"[.,;:!?…。、，؟।]")
+PUNCTUATION = re.compile(r"[.,;!?…。、，؟।]")
 
 
 class Element:
@@ -175,6 +178,11 @@ def container(prose: list[Block]) -> Element | None:
     return home(prose) or (around_all[-1] if around_all else None)
 
 
+def path_ratio(chars: float, marks: float, n: float) -> float:
+    """How much the ``n`` blocks at one path read like prose: long, and with punctuation."""
+    return ((chars / n) * (1 + marks / n)) ** 0.5
+
+
 def extract(page: str) -> str:
     """The article's blocks, white space within each made single, joined by empty lines."""
     found = blocks(page)
@@ -189,17 +197,26 @@ def extract(page: str) -> str:
         path[0] += max(0, len(words) - block.linked)
         path[1] += len(PUNCTUATION.findall(words)) * (block.linked < len(words) / 2)
         path[2] += 1
-    ratio = {path: ((chars / n) * (1 + marks / n)) ** 0.5 for path, (chars, marks, n) in sums.items()}
+    ratio = {path: path_ratio(*own) for path, own in sums.items()}
     # paths under the same parent support each other, so a heading stands with its paragraphs
     family: dict[tuple[str, ...], float] = defaultdict(float)
     for path, value in ratio.items():
         family[path[:-1]] = max(family[path[:-1]], value)
     fused = {path: (value + family[path[:-1]]) / 2 for path, value in ratio.items()}
-    threshold = max(fused.values()) / 4
-    prose = [b for b, _ in inner if fused[b.path] >= threshold]
-    whole = container(prose)
-    return "\n\n".join(words for block, words in inner if block.linked < len(words)
-                       and (fused[block.path] >= threshold or whole is None or whole in block.inside))
+    best = max(fused.values())
+    threshold = best / 4
+    whole = container([b for b, _ in inner if fused[b.path] >= threshold])
+
+    def content(block: Block) -> bool:
+        if whole is not None and whole not in block.inside:
+            return fused[block.path] >= threshold
+        holder = next((e for e in reversed(block.inside) if e.step), None)
+        if holder is not None and holder is not whole and holder.name in BOXES:
+            # nothing speaks for loose text but its own ratio
+            return ratio[block.path] >= best / 2
+        return True
+
+    return "\n\n".join(words for block, words in inner if block.linked < len(words) and content(block))
 
 
 def main_text(page: Column) -> Column:

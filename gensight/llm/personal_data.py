@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,9 @@ SPELLED_OUT = re.compile(r"@|[(\[] ?at ?[)\]]| at .+(?: dot |[(\[] ?dot ?[)\]])"
 # clue: an address with it also has a "dot".
 REACH = 40
 CLUE = re.compile(r"[0-9]+|@|[(\[] ?(?:at|dot) ?[)\]]| dot ", re.I)
+# Longer passages are decoded in pieces, which see this much of the text beside them.
+PIECE_CHARS = 4000
+MARGIN = 200
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s|[^\sA-Za-z0-9]")
 SHAPES = ("lower", "capital", "upper", "blank", "other", *"@.-+()[]:/,#",
           "1 digit", "2 digits", "3 digits", "4 digits", "5-8 digits", "9-11 digits", "12-19 digits",
@@ -49,6 +53,7 @@ CUES = ("at", "dot", "mail", "email", "phone", "tel", "call", "fax", "mobile", "
 # Last parts of host names; they tell "jane at example dot org" from other words around a dot.
 ENDINGS = ("com", "org", "net", "edu", "gov", "info", "biz", "io", "co", "eu", "uk", "de", "fr", "es", "ch", "nl")
 SIDE = 4
+WIDTH = len(SHAPES) + len(CUES) + 1
 
 
 def luhn(digits: str) -> bool:
@@ -104,16 +109,17 @@ def in_order(spans: list[Span]) -> str:
                     sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1])))
 
 
-def passages(text: str) -> list[tuple[int, int]]:
+def passages(text: str) -> Iterator[tuple[int, int]]:
     """Stretches of text within reach of a digit, an @ or a spelled-out sign."""
-    out: list[list[int]] = []
+    start = end = 0
     for clue in CLUE.finditer(text):
-        start, end = max(0, clue.start() - REACH), clue.end() + REACH
-        if out and start <= out[-1][1]:
-            out[-1][1] = end
-        else:
-            out.append([start, end])
-    return [(a, min(b, len(text))) for a, b in out]
+        if clue.start() - REACH > end:
+            if end:
+                yield start, end
+            start = clue.start() - REACH
+        end = clue.end() + REACH
+    if end:
+        yield start, min(end, len(text))
 
 
 def _shape(token: str) -> int:
@@ -129,25 +135,42 @@ def _shape(token: str) -> int:
     return 2 if token.isupper() and len(token) > 1 else 1 if token[0].isupper() else 0
 
 
+def token_kinds(chains: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """Two features of every token, by number: its shape, and the cue or host ending that it is.
+
+    ``WIDTH`` stands for none. Tokens are apart from those of other chains by ``SIDE`` empty places.
+    """
+    kinds = np.full((SIDE + sum(len(tokens) + SIDE for tokens in chains), 2), WIDTH)
+    at, rows = SIDE, []
+    for tokens in chains:
+        kinds[at:at + len(tokens)] = [_kinds(token) for token in tokens] or np.zeros((0, 2))
+        rows.append(np.arange(at, at + len(tokens)))
+        at += len(tokens) + SIDE
+    return kinds, np.concatenate(rows)
+
+
+@lru_cache(maxsize=20_000)
+def _kinds(token: str) -> tuple[int, int]:
+    word = token.lower()
+    return _shape(token), (len(SHAPES) + CUES.index(word) if word in CUES else WIDTH - 1 if word in ENDINGS else WIDTH)
+
+
 def token_features(chains: list[list[str]]) -> np.ndarray:
     """Shapes, cue words and host endings of each token and of those up to ``SIDE`` places away."""
-    width = len(SHAPES) + len(CUES) + 1
-    n = sum(map(len, chains))
-    own = np.zeros((n + 2 * SIDE * len(chains) + 2 * SIDE, width), dtype=np.float32)
-    rows = np.empty(n, dtype=np.int64)
-    at = k = 0
-    for tokens in chains:
-        at += SIDE
-        for token in tokens:
-            own[at, _shape(token)] = 1
-            if token.lower() in CUES:
-                own[at, len(SHAPES) + CUES.index(token.lower())] = 1
-            elif token.lower() in ENDINGS:
-                own[at, -1] = 1
-            rows[k] = at
-            at, k = at + 1, k + 1
-        at += SIDE
-    return np.hstack([*(own[rows + d] for d in range(-SIDE, SIDE + 1)), np.ones((n, 1), np.float32)])
+    kinds, rows = token_kinds(chains)
+    own = np.eye(WIDTH + 1, dtype=np.float32)[kinds].sum(axis=1)[:, :WIDTH]
+    return np.hstack([*(own[rows + d] for d in range(-SIDE, SIDE + 1)), np.ones((len(rows), 1), np.float32)])
+
+
+def label_scores(model: ChainCrf, chains: list[list[str]]) -> np.ndarray:
+    """``token_features(chains) @ model.emit``, from the few weights that count for each token."""
+    kinds, rows = token_kinds(chains)
+    weights = model.emit[:-1].reshape(2 * SIDE + 1, WIDTH, -1)
+    weights = np.concatenate([weights, np.zeros_like(weights[:, :1])], axis=1)
+    scores = np.repeat(model.emit[-1:], len(rows), axis=0)
+    for place, own in enumerate(weights):
+        scores += own[kinds[rows + place - SIDE]].sum(axis=1)
+    return scores
 
 
 def examples(n: int = 900, seed: int = 7) -> pd.DataFrame:
@@ -228,15 +251,17 @@ def find(model: ChainCrf, texts: list[str]) -> list[tuple[list[Span], list[Span]
     """
     plain = [plain_spans(t) for t in texts]
     added: list[list[Span]] = [[] for _ in texts]
-    todo: list[tuple[int, int, list[re.Match]]] = []
+    # characters that are in a span already, for texts in which the model looks for more
+    taken: dict[int, bytearray] = {}
+    todo: list[tuple[int, int, int, int, list[re.Match]]] = []
     held = 0
 
     def decode() -> None:
-        chains = [[t[0] for t in tokens] for _, _, tokens in todo]
-        labels = model.decode(token_features(chains), np.array([len(c) for c in chains]))
+        chains = [[t[0] for t in tokens] for *_, tokens in todo]
+        labels = model.decode_scores(label_scores(model, chains), np.array([len(c) for c in chains]))
         first = 0
-        for row, shift, tokens in todo:
-            own, first = labels[first:first + len(tokens)], first + len(tokens)
+        for row, shift, own_from, own_to, tokens in todo:
+            own, first = labels[first:first + len(tokens)].tolist(), first + len(tokens)
             k = 0
             while k < len(own):
                 start = k
@@ -249,19 +274,27 @@ def find(model: ChainCrf, texts: list[str]) -> list[tuple[list[Span], list[Span]
                     body = texts[row][a:b].strip()
                     a += texts[row][a:b].index(body) if body else 0
                     b = a + len(body)
-                    if body and _valid(KINDS[kind], body) and _free_standing(KINDS[kind], texts[row], a, b) and all(
-                            b <= s[0] or s[1] <= a for s in plain[row] + added[row]):
+                    if (body and own_from <= a < own_to and not any(taken[row][a:b]) and _valid(KINDS[kind], body)
+                            and _free_standing(KINDS[kind], texts[row], a, b)):
                         added[row].append((a, b, KINDS[kind]))
+                        taken[row][a:b] = b"\1" * (b - a)
         todo.clear()
 
     for row, text in enumerate(texts):
         for a, b in passages(text):
-            tokens = list(TOKEN.finditer(text[a:b]))
-            todo.append((row, a, tokens))
-            held += len(tokens)
-            if held > 50_000:
-                decode()
-                held = 0
+            if row not in taken:
+                taken[row] = bytearray(len(text))
+                for start, end, _ in plain[row]:
+                    taken[row][start:end] = b"\1" * (end - start)
+            for start in range(a, b, PIECE_CHARS):
+                stop = min(start + PIECE_CHARS, b)
+                shift = max(a, start - MARGIN)
+                tokens = list(TOKEN.finditer(text[shift:min(b, stop + MARGIN)]))
+                todo.append((row, shift, start, stop, tokens))
+                held += len(tokens)
+                if held > 50_000:
+                    decode()
+                    held = 0
     if todo:
         decode()
     return list(zip(plain, added))

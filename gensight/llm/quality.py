@@ -15,11 +15,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gensight.llm.batches import chunks, code_points
+from gensight.llm.batches import CHUNK_CHARS, code_points
 from gensight.llm.crf import ChainCrf
 
 # A document at or above this score is kept.
 KEEP_AT = 0.3
+# Texts of more lines are scored in pieces, which see some of the lines beside them.
+PIECE_LINES = 1000
+MARGIN_LINES = 50
 # Character classes whose share of a line is a feature.
 CLASSES = ("lower", "upper", "digit", "space", "comma or full stop", "exclamation or question",
            "bar", "bracket or quote", "other ASCII sign", "accented or non-Latin", "control")
@@ -92,31 +95,71 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.hstack([shares, before, after]), lines_of, size
 
 
+def pieces(texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
+    """``(text number, lines, first, last)``: stretches of at most ``PIECE_LINES`` lines of their own.
+
+    Lines ``first`` to ``last`` of a stretch are its own; those around them, up to
+    ``MARGIN_LINES`` on each side, are there as neighbours.
+    """
+    for k, text in enumerate(texts):
+        if text.count("\n") < PIECE_LINES:
+            yield k, text, 0, text.count("\n") + 1
+            continue
+        lines = text.split("\n")
+        for start in range(0, len(lines), PIECE_LINES):
+            shift = max(0, start - MARGIN_LINES)
+            stop = min(start + PIECE_LINES, len(lines))
+            yield k, "\n".join(lines[shift:stop + MARGIN_LINES]), start - shift, stop - shift
+
+
 def score_texts(model: ChainCrf, texts: list[str]) -> np.ndarray:
-    out = np.empty(len(texts))
-    for a, b in chunks(texts):
-        x, lines_of, size = line_features(texts[a:b])
-        good = model.marginals(x, lines_of)[:, 1]
-        first = np.cumsum(lines_of) - lines_of
+    """The share of characters in good lines, by the lines' probabilities."""
+    good, total = np.zeros(len(texts)), np.zeros(len(texts))
+
+    def add(step: list[tuple[int, str, int, int]]) -> None:
+        x, lines_of, size = line_features([lines for _, lines, _, _ in step])
+        marginals = model.marginals(x, lines_of)[:, 1]
         weight = np.where(size > 0, size, 1e-6)
-        out[a:b] = np.add.reduceat(good * weight, first) / np.add.reduceat(weight, first)
-    return np.clip(out, 0, 1)
+        first = np.cumsum(lines_of) - lines_of
+        text, start, stop = (np.array([part[k] for part in step]) for k in (0, 2, 3))
+        place = np.arange(len(size)) - np.repeat(first, lines_of)
+        weight = weight * ((place >= np.repeat(start, lines_of)) & (place < np.repeat(stop, lines_of)))
+        np.add.at(good, text, np.add.reduceat(marginals * weight, first))
+        np.add.at(total, text, np.add.reduceat(weight, first))
+
+    step, cost = [], 0
+    for piece in pieces(texts):
+        step.append(piece)
+        # a line's features take as much memory as some characters
+        cost += len(piece[1]) + 20 * piece[3]
+        if cost > CHUNK_CHARS:
+            add(step)
+            step, cost = [], 0
+    if step:
+        add(step)
+    return np.clip(good / total, 0, 1)
 
 
 def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
           label: str = "quality", max_rows: int = 4000, max_chars: int = 100_000) -> ChainCrf:
     """Fit the line model on the texts of at most ``max_rows`` labelled documents.
 
-    A hash of the id sets which rows of ``labels`` those are. Null labels, null texts and
-    texts over ``max_chars`` are not learned from. Without any usable row the model scores
-    every text 0.5.
+    A hash of the id sets which rows of ``labels`` those are. Null labels and null texts are
+    not learned from; texts over ``max_chars`` only where a label has no others, and then the
+    ten shortest. Without any usable row the model scores every text 0.5.
     """
     sample = (labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
               .where("id is not null and label is not null")
               .orderBy(F.xxhash64("id"), "id", "label").limit(max_rows))
-    rows = (docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-            .where(F.length("text") <= max_chars)
-            .join(F.broadcast(sample), "id").toPandas().sort_values(["id", "label"]))
+    size = F.length("text")
+    known = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("text is not null").join(
+        F.broadcast(sample), "id")
+    rows = known.select("id", "label", F.when(size <= max_chars, F.col("text")).alias("text")).toPandas()
+    short = rows[rows["text"].notna()]
+    for missing in set(rows["label"]) - set(short["label"]):
+        long = known.where(F.col("label") == missing).orderBy(size, "id").limit(10)
+        short = pd.concat([short, long.select("id", "label", "text").toPandas()])
+    rows = short.sort_values(["id", "label"])
     if rows.empty:
         width = line_features([""])[0].shape[1]
         return ChainCrf(np.zeros((width, 2)), np.zeros((2, 2)))

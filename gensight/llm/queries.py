@@ -77,14 +77,10 @@ def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
-    """Digests of every document's piece ids and of the text they decode to."""
-    model = vocabulary(PIECE_MODEL, folder)
-    encode, decode = sentence_pieces.encoder(model), sentence_pieces.decoder(model)
-    ids = table(spark, base, "documents").select("doc_id", encode("text").alias("pieces")).select(
-        "doc_id", F.col("pieces.ids").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                      F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    """Digests of every document's piece ids and decoded text, and the source bytes of each piece."""
+    fingerprint = sentence_pieces.fingerprinter(vocabulary(PIECE_MODEL, folder))
+    return table(spark, base, "documents").select("doc_id", fingerprint("text").alias("found")).select(
+        "doc_id", "found.*")
 
 
 def packed_documents(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

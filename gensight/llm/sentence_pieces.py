@@ -7,6 +7,7 @@ the normalised text without gaps, so their lengths lead to their original spans.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -16,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gensight.llm.batches import code_points
+from gensight.llm.batches import chunks, code_points
 
+# Characters of text that are encoded at once.
+SLICE_CHARS = 200_000
 BLANK = "▁"
 
 
@@ -100,7 +103,11 @@ class Normalizer:
 
 
 class Pieces:
-    """Encodes texts with one model, adding an end id."""
+    """Encodes texts with one model, adding an end id.
+
+    The text is normalised here, so that its source is known. The library then only cuts
+    it into pieces: it gets the same model without any normalisation of its own.
+    """
 
     def __init__(self, path: str):
         import sentencepiece
@@ -110,25 +117,27 @@ class Pieces:
         model = sentencepiece_model_pb2.ModelProto()
         model.ParseFromString(self.library.serialized_model_proto())
         self.normalize = Normalizer(model.normalizer_spec)
+        model.normalizer_spec.CopyFrom(sentencepiece_model_pb2.NormalizerSpec(
+            name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False, escape_whitespaces=False))
+        self.cutter = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
         byte = sentencepiece_model_pb2.ModelProto.SentencePiece.BYTE
-        control = sentencepiece_model_pb2.ModelProto.SentencePiece.CONTROL
-        self.sizes = np.array([1 if p.type == byte else 0 if p.type == control else len(p.piece.encode())
-                               for p in model.pieces])
-
-    def ids(self, text: str) -> np.ndarray:
-        """Ids of ``text`` as the library gives them, then the end id."""
-        return np.array(self.library.encode(text, add_eos=True), dtype=np.int32)
-
-    def bounds(self, text: str, ids: np.ndarray) -> np.ndarray:
-        """Original byte offsets: piece ``k`` lies between entries ``k`` and ``k + 1``."""
-        sizes = self.sizes[ids]
-        unknown = self.library.unk_id()
-        if unknown >= 0 and (ids == unknown).any():
-            proto = self.library.encode(text, return_type="proto")
-            sizes = np.array([*(len(p.piece.encode()) if p.id == unknown else self.sizes[p.id]
-                                for p in proto.pieces), 0])
-        _, sources = self.normalize(text)
-        return sources[np.concatenate([[0], np.cumsum(sizes)])]
+        self.sizes = np.array([1 if p.type == byte else len(p.piece.encode()) for p in model.pieces])
+
+    def encode(self, texts: list[str]) -> list[tuple[list[int], np.ndarray]]:
+        """Ids of each text, and the bytes of the text where its pieces begin.
+
+        Piece ``k`` lies between entries ``k`` and ``k + 1``; the last id is the end id.
+        """
+        normal = [self.normalize(text) for text in texts]
+        found = []
+        for (text, sources), ids in zip(normal, self.cutter.encode([text for text, _ in normal], num_threads=1)):
+            sizes, unknown = self.sizes[ids], self.library.unk_id()
+            if unknown in ids:
+                pieces = self.cutter.encode(text, return_type="proto").pieces
+                sizes = np.array([len(p.surface.encode()) if p.id == unknown else self.sizes[p.id] for p in pieces])
+            ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+            found.append(([*ids, self.library.eos_id()], np.append(sources[ends], sources[-1])))
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -136,6 +145,21 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
+def _lists(arrays: list) -> pa.Array:
+    ends = np.cumsum([0, *map(len, arrays)])
+    flat = np.concatenate([np.zeros(0, np.int32), *arrays]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+
+
+def _by_slices(batches: Iterator[pa.Array], work: Callable[[list[str]], list[pa.Array]],
+               names: list[str]) -> Iterator[pa.Array]:
+    """``work`` over a few texts at a time, so a worker never holds the ids of a whole batch."""
+    for batch in batches:
+        texts = [text or "" for text in batch.to_pylist()]
+        parts = [work(texts[a:b]) for a, b in chunks(texts, SLICE_CHARS)] or [work([])]
+        yield pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*parts)], names)
+
+
 def encoder(model: str) -> Callable[[Column], Column]:
     """A column function: text -> ``(ids, bounds)``.
 
@@ -143,33 +167,49 @@ def encoder(model: str) -> Callable[[Column], Column]:
     ``bounds[k + 1]`` of the UTF-8 text; pieces that stand for nothing in it, such as
     the end, have empty spans. Null counts as an empty text.
     """
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("bounds", pa.list_(pa.int32()))])
-
-    def lists(arrays: list[np.ndarray]) -> pa.Array:
-        ends = np.cumsum([0, *map(len, arrays)])
-        flat = np.concatenate([np.zeros(0, np.int32), *arrays]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+    def work(texts: list[str]) -> list[pa.Array]:
+        found = pieces(model).encode(texts)
+        return [_lists([ids for ids, _ in found]), _lists([bounds for _, bounds in found])]
 
     @F.arrow_udf("ids array<int>, bounds array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = pieces(model)
-        for batch in batches:
-            ids, bounds = [], []
-            for text in batch.to_pylist():
-                ids.append(own.ids(text or ""))
-                bounds.append(own.bounds(text or "", ids[-1]))
-            yield pa.StructArray.from_arrays([lists(ids), lists(bounds)], fields=list(kind))
+        yield from _by_slices(batches, work, ["ids", "bounds"])
 
     return encode
 
 
+def fingerprinter(model: str) -> Callable[[Column], Column]:
+    """A column function: text -> ``(n_tokens, ids_sha256, decoded_sha256, widths)``.
+
+    For comparing encodings without keeping them: digests of the ids, joined by blanks, and
+    of the text that they decode to. ``widths`` holds the bytes of the text that each piece
+    stands for; added up, they are the ``bounds`` of ``encoder``. Null counts as an empty text.
+    """
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    def work(texts: list[str]) -> list[pa.Array]:
+        own = pieces(model)
+        found = own.encode(texts)
+        ids = [ids for ids, _ in found]
+        decoded = own.library.decode(ids, num_threads=1) if ids else []
+        return [pa.array(list(map(len, ids)), pa.int64()),
+                pa.array([digest(" ".join(map(str, row))) for row in ids], pa.string()),
+                pa.array(list(map(digest, decoded)), pa.string()), _lists([np.diff(bounds) for _, bounds in found])]
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string, widths array<int>")
+    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _by_slices(batches, work, ["n_tokens", "ids_sha256", "decoded_sha256", "widths"])
+
+    return fingerprint
+
+
 def decoder(model: str) -> Callable[[Column], Column]:
     """A column function: ids -> text, as the library decodes them; null gives null."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = pieces(model).library
         for batch in batches:
-            yield pa.array([None if ids is None else own.decode(ids) for ids in batch.to_pylist()],
-                           pa.string())
+            yield pa.array([own.decode(ids.as_py()) if ids.is_valid else None for ids in batch], pa.string())
 
     return decode

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gensight.llm import language, main_text, near_copies, packing, personal_data, quality, sentence_pieces
 from gensight.llm.crf import ChainCrf
@@ -100,6 +101,47 @@ def test_main_text_keeps_short_parts_among_long_paragraphs():
         assert main_text.extract(f"<body><div><span>Menu</span></div>{page}" if page != parts else page) == "\n\n".join(want)
 
 
+def test_main_text_chooses_by_ratios_inside_the_article_too(monkeypatch):
+    page = ("<body><article><h1>Title</h1><p>One sentence, and more of it, here.</p><div class=rating>Rate this: 4 of 5"
+            "</div><div><ul><li>Short</ul></div><p>A second sentence, also here.</p></article>")
+    want = ["Title", "One sentence, and more of it, here.", "Short", "A second sentence, also here."]
+    assert main_text.extract(page) == "\n\n".join(want)
+    boxes = "<main><div>Text without paragraphs, but with marks.</div><div>Short.</div><div>And a third part, long.</div></main>"
+    assert main_text.extract(boxes).count("\n\n") == 2
+    # with every path scored alike, the rating box stays
+    monkeypatch.setattr(main_text, "path_ratio", lambda chars, marks, n: 1.0)
+    assert "Rate this" in main_text.extract(page)
+
+
+def test_very_long_texts_are_scored_and_searched_in_pieces():
+    rng = np.random.default_rng(4)
+    model = ChainCrf(rng.normal(size=(quality.line_features([""])[0].shape[1], 2)), rng.normal(size=(2, 2)))
+    text = "\n".join(_text("abc .,|", PICK.randint(0, 9)) for _ in range(4500))
+    x, lines_of, size = quality.line_features([text])
+    whole = np.average(model.marginals(x, lines_of)[:, 1], weights=np.maximum(size, 1e-6))
+    scores = quality.score_texts(model, ["a", text, "", "\n" * 1_000_000])
+    assert abs(scores[1] - whole) < 1e-6 and np.isfinite(scores).all()
+
+    # the numbers and the address are made up for the test
+    found = personal_data.train()
+    phone, at = "call (312) 555-0142 now", "jane (at) example [dot] org"
+    long = "1 2 3 " * 100_000 + phone + " 4 5 6" * 30_000 + f" write to {at} today"
+    [(plain, more)] = personal_data.find(found, [long])
+    assert {(long[a:b], kind) for a, b, kind in more} >= {("(312) 555-0142", "phone"), (at, "email")}
+    chains = [["jane", " ", "at", " ", "12"], [], ["x"]]
+    assert np.allclose(personal_data.label_scores(found, chains), personal_data.token_features(chains) @ found.emit,
+                       atol=1e-4)
+
+
+def test_languages_without_labels_and_with_long_texts_only(spark):
+    rows = [(k, "abc abd " * 3000 if k % 2 else _text("xyz", 40), "long" if k % 2 else "short") for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train(docs).languages == ["long", "short"]
+    nothing = language.train(docs.withColumn("lang", F.lit(None).cast("string")))
+    got = docs.limit(2).select(language.identifier(nothing)("text").alias("f")).select("f.lang", "f.score").collect()
+    assert [tuple(r) for r in got] == [("und", 0.0)] * 2
+
+
 def test_signatures_estimate_multiset_overlap():
     left, right, want = [], [], []
     for _ in range(150):
@@ -124,14 +166,49 @@ def test_signatures_do_not_depend_on_the_texts_beside():
 
 def test_pieces_lead_back_to_the_text():
     own = sentence_pieces.pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    for text in ["", " ", "  a  b ", "é😀 z\n\t", "日本語 <s>", *(_text("ab é日", 9) for _ in range(200))]:
-        ids = own.ids(text)
-        bounds = own.bounds(text, ids)
+    texts = ["", " ", "  a  b ", "é😀 z\n\t", "日本語 <s> ▁", *(_text("ab é日", 9) for _ in range(200))]
+    for text, (ids, bounds) in zip(texts, own.encode(texts)):
         raw = text.encode()
-        assert ids.tolist() == own.library.encode(text, add_eos=True) and len(bounds) == len(ids) + 1
+        assert ids == own.library.encode(text, add_eos=True) and len(bounds) == len(ids) + 1
         assert b"".join(raw[a:b] for a, b in zip(bounds, bounds[1:])) == raw
 
 
+def test_pieces_of_a_model_with_a_character_map(tmp_path):
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    model, rules = sentencepiece_model_pb2.ModelProto(), sentencepiece_model_pb2.ModelProto()
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model.ParseFromString(file.read())
+    rules.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = True
+    path = tmp_path / "mapped.model"
+    path.write_bytes(model.SerializeToString())
+    own = sentence_pieces.Pieces(str(path))
+    texts = ["".join(PICK.choices("a b ｶﾞé́ﬁ½　 \t日", k=12)) for _ in range(300)]
+    for text, (ids, bounds) in zip(texts, own.encode(texts)):
+        assert ids == own.library.encode(text, add_eos=True) and (np.diff(bounds) >= 0).all()
+    [(ids, bounds)] = own.encode(["x ½ ﬁn"])
+    # the half stands for three characters, which all come from its two bytes
+    assert {"x ½ ﬁn".encode()[a:b] for a, b in zip(bounds, bounds[1:])} >= {"½".encode()}
+
+
+def test_piece_fingerprints_match_the_library(spark):
+    import hashlib
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentence_pieces.pieces(path).library
+    texts = [None, "", "a  b", "日本\n", _text("abc é", 40), "word " * 90_000, "x"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    got = docs.select("text", sentence_pieces.fingerprinter(path)("text").alias("f")).select("text", "f.*").collect()
+    assert len(got) == len(texts)
+    for text, n, ids_digest, text_digest, widths in got:
+        ids = library.encode(text or "", add_eos=True)
+        want = [hashlib.sha256(t.encode()).hexdigest() for t in (" ".join(map(str, ids)), library.decode(ids))]
+        assert (n, [ids_digest, text_digest], sum(widths)) == (len(ids), want, len((text or "").encode()))
+
+
 def test_compiled_map_normalises_as_the_library_does():
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
