@@ -108,3 +108,28 @@ def next_value(df: DataFrame, key: list[str], time_col: str, value: Column, afte
     edge = edge.select(*key, "_b", F.min("_edge").over(later).alias("_carry"))
     return (d.withColumn(name, F.min("_v").over(w)).join(edge, [*key, "_b"], "left")
             .withColumn(name, F.coalesce(name, "_carry")).drop("_b", "_v", "_carry"))
+
+
+def running_excess(df: DataFrame, key: list[str], order: list[str], time_col: str, step: Column,
+                   bucket_ms: int = DEFAULT_BUCKET_MS, name: str = "_excess") -> DataFrame:
+    """Adds ``name``: a running sum of ``step`` in the sequence of each ``key`` that starts at 0
+    and never falls below it (a one-sided cumulative-sum detector).
+
+    With S the plain running sum, such a sum is S less the smallest S so far (at most 0). Both
+    parts add up over buckets, so a bucket needs only the value that the one before it ends
+    with. ``order``, ``step``, key columns and ``time_col`` must be non-null, and ``order``
+    must tell all rows of a key apart.
+    """
+    d = _bucketed(df, time_col, bucket_ms)
+    so_far = Window.partitionBy(*key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_sum", F.sum(step).over(so_far)).withColumn("_low", F.min("_sum").over(so_far))
+
+    ends = d.groupBy(*key, "_b").agg(F.max_by("_sum", F.struct(*order)).alias("_total"), F.min("_sum").alias("_lowest"))
+    before = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.withColumn("_base", F.coalesce(F.sum("_total").over(before), F.lit(0.0)))
+    lowest = F.least(F.lit(0.0), F.min(F.col("_base") + F.col("_lowest")).over(before))
+    ends = ends.select(*key, "_b", (F.col("_base") - lowest).alias("_carry"))
+
+    return (d.join(ends, [*key, "_b"], "left")
+            .withColumn(name, F.col("_sum") - F.least(-F.col("_carry"), F.col("_low")))
+            .drop("_b", "_sum", "_low", "_carry"))

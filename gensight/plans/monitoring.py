@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gensight.operators import quality, readings
+from gensight.operators import activity, drift, quality, readings
 from gensight.operators import runs as run_ops
-from gensight.plans.common import READING_COLUMNS, RUN_COLUMNS, materialize, messages
+from gensight.plans.common import READING_COLUMNS, RUN_COLUMNS, job_dir, materialize, messages
+from gensight.schemas import WATER_TEMPERATURE
+from gensight.sources.keyed import KeyedTable
 from gensight.sources.tables import read_table
 
 # End of the reporting window of the bundled March 2025 data (2025-03-29 00:00 UTC).
@@ -68,3 +71,31 @@ def run_summary_by_device(spark: SparkSession, base: str) -> DataFrame:
 def top_devices_by_hours(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` devices with the most run hours."""
     return quality.top_devices_by_hours(run_summary_by_device(spark, base), k)
+
+
+def rolling_active_devices(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Devices active in the past 7 and 30 days, for every day with a message.
+
+    The table ``devicedays`` under ``out`` keeps one small summary per day. A later run with
+    the same ``out`` reads only messages that landed since, and adds them to the days that
+    they belong to, however late they are. Counts are within 2% of the exact ones.
+    """
+    out = job_dir(spark, "rolling_active_devices", out)
+    table = KeyedTable(spark, f"{out}/tables/devicedays", ["day"], [])
+    writes = read_table(spark, base, "telemetry").select("rpi", "time", "landed_ms")
+    reached = table.raw().agg(F.max("landed_ms")).first()[0] if table.next_seq() else None
+    if reached is not None:
+        # more may have landed in the last millisecond that was read; a device counts once anyway
+        writes = writes.where(F.col("landed_ms") >= reached)
+    days = activity.daily_devices(writes)
+    if reached is not None:
+        days = materialize(days)
+        days = activity.merged_days(days.unionByName(table.read_keys(days)))
+    table.upsert(days)
+    return activity.rolling_devices(table.read())
+
+
+def temperature_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per engine run: how far water temperature has crept above what is usual for the device."""
+    current = messages(spark, base, READING_COLUMNS, sensors=[WATER_TEMPERATURE])
+    return drift.temperature_drift(materialize(drift.run_temperatures(readings.explode_readings(current))))
