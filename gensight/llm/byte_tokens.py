@@ -6,6 +6,8 @@ import base64
 import re
 from functools import cached_property, lru_cache
 
+import numpy as np
+
 # The split pattern of the byte-level vocabularies, and the token after their last rank.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -42,6 +44,10 @@ class ByteTokens:
         rest = self.words.encode_ordinary(text[at:])
         return found + rest if found else rest
 
+    def id_array(self, text: str) -> np.ndarray:
+        """As ``ids``, without a Python number for each token."""
+        return np.array(self.ids(text), np.int64) if LONG_SPACE.search(text) else self.words.encode_to_numpy(text)
+
     def ids_with_ends(self, text: str) -> list[int]:
         """Ids of ``text``, in which the name of the end token stands for that token."""
         first, *others = map(self.ids, text.split(END_OF_TEXT))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -114,14 +115,18 @@ class Vocabularies:
         self.names = [np.array([k + end for end in ends for k in side], object)
                       for side, ends in zip(names, [(",", "|"), (",", ";")])]
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """Ids of each text after a space; none where a vocabulary changes its bytes."""
-        pairs = []
-        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            a, source = self.a.ids(" " + text) if text else [], (" " + text).encode()
-            same = source == b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
-            pairs.append((a, b) if same else ([], []))
-        return pairs
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """Ids of each text after a space, for A and for B; none where B changes its bytes.
+
+        A has a token for every byte, so it changes none.
+        """
+        b = self.b.encode(texts, num_threads=1)
+        sources = [" " + text for text in texts]
+        same = [bool(text) and source.encode() == b"".join(map(self.b_bytes.__getitem__, ids))
+                for text, source, ids in zip(texts, sources, b)]
+        none = np.zeros(0, np.uint32)
+        return ([self.a.id_array(source) if kept else none for source, kept in zip(sources, same)],
+                [ids if kept else [] for ids, kept in zip(b, same)])
 
 
 @lru_cache(maxsize=1)
@@ -148,8 +153,9 @@ def align_block(own: Vocabularies, texts: list[str]) -> dict[str, list | np.ndar
     the pair has in the text.
     """
     encoded = own.encode(texts)
-    counts = [np.array([len(pair[side]) for pair in encoded]) for side in (0, 1)]
-    ids = [np.fromiter((k for pair in encoded for k in pair[side]), np.int64, n.sum()) for side, n in enumerate(counts)]
+    counts = [np.array(list(map(len, side))) for side in encoded]
+    ids = [np.concatenate(encoded[0]).astype(np.int64),
+           np.fromiter(chain.from_iterable(encoded[1]), np.int64, counts[1].sum())]
     docs = [np.repeat(np.arange(len(texts)), n) for n in counts]
     groups = list(shared_groups(*(size[k] for size, k in zip(own.sizes, ids))))
     n_groups = int(groups[0][-1]) + 1 if len(groups[0]) else 0
