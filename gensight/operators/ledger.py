@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gensight.functions.ids import embedded_number, text_before_last_two
 from gensight.functions.jsontext import is_json_object
 from gensight.operators.readings import end_reading_number
-from gensight.operators.sequences import next_value
+from gensight.operators.sequences import next_value, totals_before
 
 LEDGER_COLUMNS = ["sessionid", "rpi", "begin_ms", "last_time", "end_ms", "ended_by", "hours"]
 MS_PER_HOUR = 3_600_000.0
@@ -56,11 +56,11 @@ def run_ledger(messages: DataFrame, status_log: DataFrame) -> DataFrame:
         ((end - F.col("begin_ms")) / F.lit(MS_PER_HOUR)).alias("hours"))
 
 
-def oil_services(notes: DataFrame) -> DataFrame:
-    """``(rpi, last_service)``: each device's latest field note tagged ``oil``.
+def service_notes(notes: DataFrame) -> DataFrame:
+    """``(rpi, at, tags)`` of field notes, ``tags`` with the texts among a note's tags.
 
-    ``notes`` has JSON texts in ``value_text``. Only objects count that have text in ``rpi``, a
-    whole number in ``at`` and a list with the exact text ``oil`` in ``tags``.
+    ``notes`` has JSON texts in ``value_text``. Only objects count that have text in ``rpi`` and
+    a whole number in ``at``; without a list of tags, ``tags`` is null.
     """
     note = F.try_parse_json("value_text")
 
@@ -73,12 +73,55 @@ def oil_services(notes: DataFrame) -> DataFrame:
         F.try_variant_get(field("rpi", "STRING"), "$", "string").alias("rpi"),
         F.try_variant_get(field("at", "BIGINT"), "$", "long").alias("at"),
         F.try_variant_get(field("tags", "ARRAY"), "$", "array<variant>").alias("tags"))
-    oil = F.exists("tags", lambda tag: (F.schema_of_variant(tag) == "STRING")
-                   & (F.try_variant_get(tag, "$", "string") == "oil"))
-    return rows.where(F.col("rpi").isNotNull() & F.col("at").isNotNull() & oil).groupBy("rpi").agg(
+    texts = F.filter("tags", lambda tag: F.coalesce(F.schema_of_variant(tag) == "STRING", F.lit(False)))
+    return rows.where(F.col("rpi").isNotNull() & F.col("at").isNotNull()).select(
+        "rpi", "at", F.transform(texts, lambda tag: F.try_variant_get(tag, "$", "string")).alias("tags"))
+
+
+def oil_services(notes: DataFrame) -> DataFrame:
+    """``(rpi, last_service)``: each device's latest field note (see ``service_notes``) tagged ``oil``."""
+    return service_notes(notes).where(F.array_contains("tags", "oil")).groupBy("rpi").agg(
         F.max("at").alias("last_service"))
 
 
+def service_effect(visits: DataFrame, ledger: DataFrame, faults: DataFrame, window_ms: int, as_of_ms: int) -> DataFrame:
+    """Per visit: run hours and faults in the ``window_ms`` before it and from it on.
+
+    ``visits`` are service notes; those of one device and instant are one visit. ``faults`` has
+    ``(rpi, time, faults)``. What comes after is null if the time after the visit was not over
+    at ``as_of_ms``. A window's figures are the difference of running totals at its two ends,
+    so visits are not joined to runs or messages.
+    """
+    visits = visits.select("rpi", F.col("at").alias("visit"), F.explode_outer("tags").alias("tag")).groupBy(
+        "rpi", "visit").agg(F.array_join(F.sort_array(F.collect_set("tag")), ",").alias("tags"))
+
+    # runs under way change by one at each begin and end; added up with their instants, these give run time
+    none = F.lit(0).cast("long")
+    edges = ledger.select("rpi", F.inline(F.array(*[
+        F.struct(F.col(instant).alias("at"), F.lit(change).alias("under_way"))
+        for instant, change in (("begin_ms", 1), ("end_ms", -1))])), none.alias("faults"))
+    found = faults.where("faults > 0 and rpi is not null and time is not null").select(
+        "rpi", F.col("time").alias("at"), F.lit(0).alias("under_way"), F.col("faults").cast("long"))
+    events = edges.union(found).withColumn("instants", (F.col("under_way") * F.col("at")).cast("decimal(20,0)"))
+    points = visits.select("rpi", "visit", "tags", F.posexplode(F.array(*[
+        F.col("visit") + shift for shift in (-window_ms, 0, window_ms)])).alias("point", "at"))
+    rows = totals_before(events.unionByName(points, allowMissingColumns=True), ["rpi"], "at",
+                         ["under_way", "instants", "faults"], BUCKET_MS).where("point is not null")
+
+    ran = F.col("at") * F.col("under_way") - F.col("instants")
+    at = [F.max(F.when(F.col("point") == k, F.struct(ran.alias("ms"), "faults"))).alias(f"p{k}") for k in range(3)]
+    ended = F.col("visit") + window_ms <= as_of_ms
+
+    def between(what: str, a: str, b: str) -> Column:
+        return F.col(f"{b}.{what}") - F.col(f"{a}.{what}")
+
+    return rows.groupBy("rpi", "visit", "tags").agg(*at).select(
+        "rpi", F.col("visit").alias("at"), "tags",
+        (between("ms", "p0", "p1").cast("double") / F.lit(MS_PER_HOUR)).alias("hours_before"),
+        F.when(ended, between("ms", "p1", "p2").cast("double") / F.lit(MS_PER_HOUR)).alias("hours_after"),
+        between("faults", "p0", "p1").alias("faults_before"), F.when(ended, between("faults", "p1", "p2")).alias("faults_after"))
+
+
 def service_hours(ledger: DataFrame, services: DataFrame) -> DataFrame:
     """``(rpi, last_service, runs, hours)`` per device with a run or a service.
 

@@ -133,3 +133,19 @@ def running_excess(df: DataFrame, key: list[str], order: list[str], time_col: st
     return (d.join(ends, [*key, "_b"], "left")
             .withColumn(name, F.col("_sum") - F.least(-F.col("_carry"), F.col("_low")))
             .drop("_b", "_sum", "_low", "_carry"))
+
+
+def totals_before(df: DataFrame, key: list[str], time_col: str, values: list[str],
+                  bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Replaces each of ``values`` with its total over the rows of the same ``key`` with an earlier time.
+
+    The difference of two such totals is what happened between two instants, however long
+    that is. Key columns and ``time_col`` must be non-null; null values count as 0.
+    """
+    d = _bucketed(df, time_col, bucket_ms)
+    earlier = Window.partitionBy(*key, "_b").orderBy(time_col).rangeBetween(Window.unboundedPreceding, -1)
+    sums = d.groupBy(*key, "_b").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    before = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*key, "_b", *[F.sum(f"_{v}").over(before).alias(f"_{v}") for v in values])
+    d = d.withColumns({v: F.coalesce(F.sum(v).over(earlier), F.lit(0)) for v in values}).join(sums, [*key, "_b"], "left")
+    return d.withColumns({v: F.col(v) + F.coalesce(f"_{v}", F.lit(0)) for v in values}).drop("_b", *[f"_{v}" for v in values])

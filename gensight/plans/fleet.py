@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gensight.operators import faults as flt
-from gensight.operators import ledger, masters, status
+from gensight.operators import ledger, load, masters, status
 from gensight.plans import common
 from gensight.schemas import GENSET
 from gensight.sources.tables import read_table
@@ -38,6 +38,24 @@ def service_hours(spark: SparkSession, base: str) -> DataFrame:
                                 ledger.oil_services(common.feed_text(spark, base, "mongodb")))
 
 
+def service_effect(spark: SparkSession, base: str, window_ms: int = 7 * DAY_MS,
+                   as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Faults and run hours in the week before and after each service visit, to see which helped."""
+    found = flt.faulty("data", read_table(spark, base, "sensor_limits"))
+    # resolved once for the runs and for the faults
+    messages = common.materialize(common.messages_to_date(
+        spark, base, rpi=F.col("rpi"), faults=F.coalesce(F.size(found), F.lit(0)), **ledger.run_message()))
+    visits = ledger.service_notes(common.feed_text(spark, base, "mongodb"))
+    runs = ledger.run_ledger(messages, common.status_log(spark, base))
+    return ledger.service_effect(visits, runs, messages, window_ms, as_of_ms)
+
+
+def load_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Hours and energy of each genset at each share of its rated power, to find wrong sizes."""
+    rows = common.messages(spark, base, ["sessionid", "rpi", "time"], computed={"power": load.apparent_power("data")})
+    return load.load_profile(common.materialize(rows.where(load.USABLE)), read_table(spark, base, "gensets"))
+
+
 def fleet_board(spark: SparkSession, base: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
     """Per genset: owner, connection, current run, lifetime hours, faults of the day before ``as_of_ms``."""
     found = flt.faulty("data", read_table(spark, base, "sensor_limits"))
