@@ -61,6 +61,15 @@ def _signatures(words: pa.Array) -> pa.Array:
                                     pa.array(found.view(np.int64).ravel()))
 
 
+def _merged(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Sort-merge join of two tables that grow with the vocabulary.
+
+    Spark judges their size by compressed files and leaves out the growth by ``explode``, so
+    it would send tables of many times the broadcast limit through the driver.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, near)``, both ways: words that differ by one added, missing or replaced letter.
 
@@ -69,7 +78,7 @@ def near_words(words: DataFrame) -> DataFrame:
     keyed = words.select("word", F.explode(_signatures("word")).alias("signature"))
     other = keyed.withColumnRenamed("word", "near")
     close = F.levenshtein("word", "near", 1) == 1
-    pairs = keyed.join(other, "signature").where((F.col("word") < F.col("near")) & close)
+    pairs = _merged(keyed, other, "signature").where((F.col("word") < F.col("near")) & close)
     pairs = pairs.select("word", "near").distinct()
     return pairs.union(pairs.select("near", "word"))
 
@@ -88,11 +97,11 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = MI
     scratch = Scratch(docs.sparkSession)
     words = scratch.save(word_counts(docs, text).where(
         (F.length("word") >= min_letters) & (F.col("n") >= min_count)), "words")
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = _merged(near_words(words), words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"),
                                     F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
     is_form = -F.col("best.rank") >= ratio * F.col("n")
-    forms = words.join(best, "word", "left").select(
+    forms = _merged(words, best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, -F.col("best.rank")).alias("form_n"))
     forms = scratch.save(forms, "forms")
@@ -102,10 +111,10 @@ def spelling_variants(docs: DataFrame, text: str = "text", min_letters: int = MI
     while True:
         steps = scratch.save(steps, f"steps-{turn}")
         further = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if steps.join(further, "root", "left_semi").isEmpty():
+        if _merged(steps, further, "root", "left_semi").isEmpty():
             break
-        steps = steps.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
+        steps = _merged(steps, further, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
         turn += 1
     scratch.remove("words", *(f"steps-{k}" for k in range(turn)))
-    return forms.join(steps, "word", "left").select(
+    return _merged(forms, steps, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -135,3 +135,15 @@ def test_spelling_variants_match_brute_force(spark):
     assert {r["word"]: tuple(r)[1:] for r in got} == want and len(got) == len(want)
     assert any(forms[f] for f in forms.values() if f)
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_spelling_variants_send_no_table_through_the_driver(spark):
+    limit = "spark.sql.maxBroadcastTableSize"
+    docs = spark.createDataFrame([("letter " * 30 + "leter " * 6 + "lettter " * 5,)], "text string")
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")  # any broadcast fails
+    try:
+        got = spelling.spelling_variants(docs, min_letters=5).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert {(r["word"], r["root"]) for r in got} == {(w, "letter") for w in ("letter", "leter", "lettter")}
